@@ -12,6 +12,7 @@ from rankflow.session import fresh_dir, path_exists
 from rankflow.sources import edge_lines
 from rankflow.sources.rank_lines import parse_rank_lines
 from rankflow.sources.writers import read_rank_folder, read_top_file, write_ranks, write_top_k
+from rankflow.jobs.sql import TRACE_SELECT, WS_CHARS, rank_rule_sql
 from rankflow.tables import load
 
 # Files left behind by a retried task repeat nodes with other scores.
@@ -128,3 +129,93 @@ def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     old = published_scores(spark, data_dir)
     new = rank_edge_files(spark, data_dir)
     return results.compare_scores(old, new)
+
+
+# DuckDB statements of the results above, over the tables as views.
+
+_LINE_KINDS = rf"""
+WITH t AS (
+    SELECT line_id, file_name, line_no, value,
+           string_split_regex(trim(value, {WS_CHARS}), '[ \t\n\x0B\f\r]+') AS toks
+    FROM link_lines
+),
+p AS (
+    SELECT *, toks[1] AS t0, toks[2] AS t1, len(toks) >= 2 AS two,
+           CASE WHEN regexp_full_match(toks[1], '[+-]?[0-9]+') THEN TRY_CAST(toks[1] AS BIGINT) END AS s,
+           CASE WHEN regexp_full_match(toks[2], '[+-]?[0-9]+') THEN TRY_CAST(toks[2] AS BIGINT) END AS d
+    FROM t
+)
+SELECT line_id, file_name, line_no, value, s AS src, d AS dst, t0, t1,
+       CASE WHEN starts_with(value, '#') THEN 'comment'
+            WHEN regexp_full_match(value, '[ \t\n\x0B\f\r]*') THEN 'blank'
+            WHEN two AND NOT starts_with(t0, '#') AND s IS NOT NULL AND d IS NOT NULL THEN 'edge'
+            ELSE 'malformed' END AS kind,
+       CASE WHEN NOT two THEN 'fewer than two tokens'
+            WHEN starts_with(t0, '#') THEN 'comment mark after white space'
+            WHEN s IS NULL THEN 'source is not a 64-bit decimal id'
+            ELSE 'target is not a 64-bit decimal id' END AS reason,
+       CASE WHEN starts_with(value, '#') OR regexp_full_match(value, '[ \t\n\x0B\f\r]*') THEN NULL
+            WHEN two AND NOT starts_with(t0, '#') THEN 'edge' ELSE 'malformed' END AS text_kind
+FROM p
+"""
+
+READ_EDGE_LIST_SQL = f"SELECT line_id, src, dst FROM ({_LINE_KINDS}) WHERE kind = 'edge'"
+
+PARSE_EDGE_LINES_TEXT_IDS_SQL = f"SELECT line_id, t0 AS src, t1 AS dst FROM ({_LINE_KINDS}) WHERE text_kind = 'edge'"
+
+EDGE_LINE_REJECTS_SQL = f"""
+SELECT line_id, file_name, line_no, value, reason FROM ({_LINE_KINDS}) WHERE kind = 'malformed'
+"""
+
+DROP_COMMENTS_SQL = "SELECT line_id, value FROM link_lines WHERE NOT starts_with(value, '#')"
+
+EDGE_FILE_STATS_SQL = f"""
+SELECT file_name, count(*)::BIGINT AS line_count,
+       count(*) FILTER (WHERE kind = 'comment')::BIGINT AS comment_lines,
+       count(*) FILTER (WHERE kind = 'blank')::BIGINT AS blank_lines,
+       count(*) FILTER (WHERE kind = 'edge')::BIGINT AS edge_lines,
+       count(*) FILTER (WHERE kind = 'malformed')::BIGINT AS malformed_lines,
+       count(*) FILTER (WHERE kind = 'edge' AND src = dst)::BIGINT AS self_loops
+FROM ({_LINE_KINDS}) GROUP BY file_name
+"""
+
+_EDGE_FILE_PAIRS = f"SELECT src, dst, 1 AS m FROM ({READ_EDGE_LIST_SQL})"
+
+RANK_EDGE_FILES_SQL = rank_rule_sql(_EDGE_FILE_PAIRS)
+
+RANK_EDGE_FILES_TEXT_IDS_SQL = rank_rule_sql(f"SELECT src, dst, 1 AS m FROM ({PARSE_EDGE_LINES_TEXT_IDS_SQL})")
+
+EDGE_FILES_TRACE_SQL = rank_rule_sql(_EDGE_FILE_PAIRS, select=TRACE_SELECT)
+
+INIT_STATE_SQL = f"""
+SELECT src AS node, 1.0::DOUBLE AS score, -1000000.0::DOUBLE AS prev_score, list_sort(list(dst)) AS neighbors
+FROM ({READ_EDGE_LIST_SQL}) GROUP BY src
+"""
+
+READ_RANKS_SQL = r"""
+WITH t AS (SELECT line_id, file_name, regexp_replace(value, '\r$', '') AS v FROM rank_lines),
+p AS (
+    SELECT line_id, file_name, v,
+           CASE WHEN regexp_full_match(split_part(v, chr(9), 1), '[+-]?[0-9]+')
+                THEN TRY_CAST(split_part(v, chr(9), 1) AS BIGINT) END AS node,
+           CASE WHEN regexp_full_match(split_part(v, chr(9), 2), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(split_part(v, chr(9), 2) AS DOUBLE) END AS score
+    FROM t WHERE regexp_full_match(v, '[^\t]*\t[^\t]*')
+)
+SELECT line_id, node, score FROM p WHERE node IS NOT NULL AND score IS NOT NULL AND isfinite(score)
+"""
+
+SORT_RANKS_SQL = f"SELECT node, score FROM ({READ_RANKS_SQL}) ORDER BY node, score"
+
+TOP10_FROM_RANK_FILES_SQL = f"""
+SELECT row_number() OVER (ORDER BY score DESC, node, line_id)::BIGINT AS position, node, score
+FROM ({READ_RANKS_SQL}) WHERE score > 0 ORDER BY score DESC, node, line_id LIMIT 10
+"""
+
+RANK_CHANGES_SQL = f"""
+WITH r AS ({READ_RANKS_SQL.replace("SELECT line_id, node, score FROM p", "SELECT line_id, file_name, node, score FROM p")}),
+old AS (SELECT node, max(score) AS score FROM r WHERE NOT ends_with(file_name, '.attempt1') GROUP BY node),
+new AS ({RANK_EDGE_FILES_SQL})
+SELECT coalesce(o.node, n.node) AS node, o.score AS old_score, n.score AS new_score, n.score - o.score AS change
+FROM old o FULL JOIN new n ON o.node = n.node
+"""

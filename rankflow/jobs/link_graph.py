@@ -12,6 +12,7 @@ from rankflow.operators import graph, urls
 from rankflow.session import fresh_dir
 from rankflow.sources import links as link_feed
 from rankflow.sources.writers import export_edge_list as write_edge_lines
+from rankflow.jobs.sql import WS_CHARS
 from rankflow.tables import load
 
 
@@ -99,3 +100,108 @@ def url_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.host_link_graph(link_edges(spark, data_dir), load(spark, data_dir, "url_ids"))
+
+
+# DuckDB statements of the results above, over the tables as views.
+
+CLEAN_LINK_ROWS_SQL = """
+SELECT link_id, src, dst, seen_at, ingested_at, anchor, rel FROM (
+    SELECT *, row_number() OVER (PARTITION BY link_id) AS copy
+    FROM links WHERE src IS NOT NULL AND dst IS NOT NULL
+) WHERE copy = 1
+"""
+
+LINK_EDGES_SQL = f"SELECT src, dst FROM ({CLEAN_LINK_ROWS_SQL})"
+
+CLEAN_LINKS_SQL = CLEAN_LINK_ROWS_SQL
+
+LATE_LINKS_SQL = """
+SELECT link_id, seen_at, ingested_at, (epoch_us(ingested_at) - epoch_us(seen_at)) / 1e6 AS lag_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY link_id) AS copy FROM links)
+WHERE copy = 1 AND epoch_us(ingested_at) - epoch_us(seen_at) > 86400000000
+"""
+
+EDGE_VERTICES_SQL = f"""
+WITH e AS ({LINK_EDGES_SQL}) SELECT src AS node FROM e UNION SELECT dst FROM e
+"""
+
+OUT_DEGREES_SQL = f"""
+WITH e AS ({LINK_EDGES_SQL}), v AS (SELECT src AS node FROM e UNION SELECT dst FROM e)
+SELECT v.node, count(e.src)::BIGINT AS out_degree FROM v LEFT JOIN e ON e.src = v.node GROUP BY v.node
+"""
+
+IN_DEGREES_SQL = f"""
+WITH e AS ({LINK_EDGES_SQL}), v AS (SELECT src AS node FROM e UNION SELECT dst FROM e)
+SELECT v.node, count(e.dst)::BIGINT AS in_degree FROM v LEFT JOIN e ON e.dst = v.node GROUP BY v.node
+"""
+
+ADJACENCY_LISTS_SQL = f"""
+SELECT src AS node, list_sort(list(dst)) AS neighbors FROM ({LINK_EDGES_SQL}) GROUP BY src
+"""
+
+SINK_NODES_SQL = f"""
+WITH e AS ({LINK_EDGES_SQL}) SELECT DISTINCT dst AS node FROM e WHERE dst NOT IN (SELECT src FROM e)
+"""
+
+SOURCE_ONLY_NODES_SQL = f"""
+WITH e AS ({LINK_EDGES_SQL}) SELECT DISTINCT src AS node FROM e WHERE src NOT IN (SELECT dst FROM e)
+"""
+
+SELF_LOOPS_SQL = f"""
+SELECT src AS node, count(*)::BIGINT AS loop_count FROM ({LINK_EDGES_SQL}) WHERE src = dst GROUP BY src
+"""
+
+EDGE_MULTIPLICITY_SQL = f"""
+SELECT src, dst, count(*)::BIGINT AS edge_count FROM ({LINK_EDGES_SQL}) GROUP BY src, dst HAVING count(*) >= 2
+"""
+
+DEGREE_HISTOGRAM_SQL = f"""
+SELECT out_degree, count(*)::BIGINT AS node_count FROM ({OUT_DEGREES_SQL}) GROUP BY out_degree
+"""
+
+TOP_IN_DEGREE_SQL = f"""
+SELECT row_number() OVER (ORDER BY in_degree DESC, node)::BIGINT AS position, node, in_degree
+FROM ({IN_DEGREES_SQL}) ORDER BY in_degree DESC, node LIMIT 10
+"""
+
+APPROX_TOP_IN_DEGREE_SQL = f"""
+WITH e AS ({LINK_EDGES_SQL})
+SELECT dst AS node, count(*)::BIGINT AS in_degree_estimate FROM e GROUP BY dst
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM e)
+"""
+
+EXPORT_EDGE_LIST_SQL = f"""
+SELECT src::VARCHAR || chr(9) || dst::VARCHAR AS value FROM ({LINK_EDGES_SQL})
+"""
+
+UNLINKED_URLS_SQL = f"""
+SELECT node_id, url FROM url_ids WHERE node_id NOT IN ({EDGE_VERTICES_SQL})
+"""
+
+HOST_KEYS_SQL = f"""
+SELECT node_id AS node, nullif(regexp_replace(lower(trim(host, {WS_CHARS})), '^www\\.', ''), '') AS host
+FROM url_ids
+"""
+
+URL_ALIASES_SQL = f"""
+WITH t AS (SELECT node_id, trim(url, {WS_CHARS}) AS u FROM url_ids WHERE url IS NOT NULL),
+p AS (
+    SELECT node_id, CASE WHEN regexp_matches(u, '(?s)^(.*?)://([^/]*)(.*)$') THEN
+        (CASE WHEN lower(regexp_extract(u, '(?s)^(.*?)://([^/]*)(.*)$', 1)) = 'http' THEN 'https'
+              ELSE lower(regexp_extract(u, '(?s)^(.*?)://([^/]*)(.*)$', 1)) END)
+        || '://' || lower(regexp_extract(u, '(?s)^(.*?)://([^/]*)(.*)$', 2))
+        || regexp_extract(u, '(?s)^(.*?)://([^/]*)(.*)$', 3)
+        ELSE u END AS f
+    FROM t
+),
+n AS (SELECT DISTINCT node_id, regexp_replace(f, '/$', '') AS url FROM p)
+SELECT url, list_sort(list(node_id)) AS node_ids, count(*)::BIGINT AS id_count FROM n GROUP BY url HAVING count(*) >= 2
+"""
+
+HOST_LINK_GRAPH_SQL = f"""
+WITH h AS ({HOST_KEYS_SQL})
+SELECT s.host AS src_host, d.host AS dst_host, count(*)::BIGINT AS link_count
+FROM ({LINK_EDGES_SQL}) e JOIN h s ON s.node = e.src JOIN h d ON d.node = e.dst
+WHERE s.host IS NOT NULL AND d.host IS NOT NULL
+GROUP BY s.host, d.host
+"""

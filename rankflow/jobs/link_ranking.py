@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankflow.jobs.link_graph import link_edges
+from rankflow.jobs.link_graph import HOST_KEYS_SQL, HOST_LINK_GRAPH_SQL, LINK_EDGES_SQL, link_edges
+from rankflow.jobs.sql import TRACE_SELECT, rank_rule_sql, textbook_rule_sql
 from rankflow.operators import results, urls
 from rankflow.plans.pagerank import RankResult, pagerank, prepare_graph, textbook_pagerank
 from rankflow.session import fresh_dir
@@ -151,3 +152,78 @@ def rank_links(spark: SparkSession, data_dir: str, output_dir: str | None = None
     result.trace.coalesce(1).write.mode("errorifexists").parquet(f"{out}/trace")
     run_outcome(result, edges).coalesce(1).write.mode("errorifexists").parquet(f"{out}/outcome")
     return read_rank_folder(spark, f"{out}/all")
+
+
+# DuckDB statements of the results above, over the tables as views.
+
+_LINK_PAIRS = f"SELECT src, dst, 1 AS m FROM ({LINK_EDGES_SQL})"
+
+LINK_RANK_SQL = rank_rule_sql(_LINK_PAIRS)
+
+CONVERGENCE_TRACE_SQL = rank_rule_sql(_LINK_PAIRS, select=TRACE_SELECT)
+
+RANK_OUTCOME_SQL = rank_rule_sql(
+    _LINK_PAIRS,
+    select="""
+SELECT max(k)::BIGINT AS iterations,
+       arg_max(c, k) < 0.01 AS converged,
+       (SELECT count(*) FROM (SELECT src FROM edges UNION SELECT dst FROM edges))::BIGINT AS node_count,
+       (SELECT count(*) FROM edges)::BIGINT AS edge_count,
+       (SELECT count(*) FROM (SELECT dst FROM edges EXCEPT SELECT src FROM edges))::BIGINT AS sink_count
+FROM it WHERE k > 0
+""",
+)
+
+RANK_FIXED_ITERATIONS_SQL = rank_rule_sql(_LINK_PAIRS, tol=0.0, cap=20)
+
+RANK_CUSTOM_DAMPING_SQL = rank_rule_sql(_LINK_PAIRS, damping=0.85, base=0.15, tol=0.001)
+
+TEXTBOOK_RANK_SQL = textbook_rule_sql(_LINK_PAIRS)
+
+PROBABILITY_RANKS_SQL = f"""
+WITH r AS ({LINK_RANK_SQL}) SELECT node, score / (SELECT count(*) FROM r) AS probability FROM r
+"""
+
+RANK_POSITIONS_SQL = f"""
+SELECT node, score, row_number() OVER (ORDER BY score DESC, node)::BIGINT AS position FROM ({LINK_RANK_SQL})
+"""
+
+TOP_K_SQL = f"""
+SELECT row_number() OVER (ORDER BY score DESC, node)::BIGINT AS position, node, score
+FROM ({LINK_RANK_SQL}) WHERE score > 0 ORDER BY score DESC, node LIMIT 10
+"""
+
+TOP_K_PADDED_SQL = f"""
+WITH t AS ({TOP_K_SQL}), slots AS (SELECT range::BIGINT AS position FROM range(1, 11))
+SELECT s.position, coalesce(t.node, 0)::BIGINT AS node, coalesce(t.score, 0.0) AS score
+FROM slots s LEFT JOIN t USING (position) WHERE (SELECT count(*) FROM t) > 0
+"""
+
+SCORE_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS node_count, coalesce(sum(score), 0.0) AS total_score, min(score) AS min_score,
+       max(score) AS max_score, sum(score) / count(*) AS mean_score
+FROM ({LINK_RANK_SQL})
+"""
+
+WRITE_RANKS_SQL = LINK_RANK_SQL
+
+WRITE_TOP_K_SQL = TOP_K_SQL
+
+RANK_LINKS_SQL = LINK_RANK_SQL
+
+TOP_PAGES_WITH_URLS_SQL = f"""
+SELECT t.position, t.node, t.score, u.url FROM ({TOP_K_SQL}) t LEFT JOIN url_ids u ON u.node_id = t.node
+"""
+
+TOP_PAGES_PER_HOST_SQL = f"""
+SELECT host, position, node, score FROM (
+    SELECT h.host, r.node, r.score,
+           row_number() OVER (PARTITION BY h.host ORDER BY r.score DESC, r.node)::BIGINT AS position
+    FROM ({LINK_RANK_SQL}) r JOIN ({HOST_KEYS_SQL}) h USING (node) WHERE h.host IS NOT NULL
+) WHERE position <= 3
+"""
+
+HOST_RANK_SQL = rank_rule_sql(
+    f"SELECT src_host AS src, dst_host AS dst, link_count AS m FROM ({HOST_LINK_GRAPH_SQL})",
+    select="SELECT node AS host, score + leak AS score FROM it WHERE k = (SELECT max(k) FROM it) AND score IS NOT NULL",
+)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions.ranking import MAX_ITERATIONS, TOLERANCE
-from rankflow.jobs.link_graph import link_edges
+from rankflow.jobs.link_graph import CLEAN_LINK_ROWS_SQL, LINK_EDGES_SQL, link_edges
+from rankflow.jobs.sql import rank_rule_sql
 from rankflow.operators import ranking, results
 from rankflow.plans.pagerank import advance_state, prepare_graph, resume_pagerank
 from rankflow.session import fresh_dir
@@ -108,3 +109,75 @@ def final_ranks(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     write_ranks(ranking.final_ranks(latest(spark, data_dir)), out, ordered=True)
     return read_rank_folder(spark, out)
 
+
+
+# DuckDB statements of the results above, over the tables as views.
+
+_LATEST = "SELECT * FROM saved_state WHERE iteration = (SELECT max(iteration) FROM saved_state)"
+
+CHECK_SNAPSHOT_SQL = f"""
+WITH s AS ({_LATEST}),
+a AS (SELECT any_value(iteration) AS iteration, coalesce(max(abs((score - prev_score) / prev_score)), 0.0) AS c,
+             count(*)::BIGINT AS n, coalesce(sum(score), 0.0) AS t FROM s)
+SELECT iteration::INTEGER AS iteration, c AS max_change_rate, n AS node_count, t AS total_score,
+       (n - t) / n AS leak, c < 0.01 OR iteration >= 200 AS stop
+FROM a
+"""
+
+SNAPSHOT_STATE_SQL = f"SELECT node, score, prev_score, iteration FROM ({_LATEST})"
+
+CHANGE_RATES_SQL = f"SELECT node, abs((score - prev_score) / prev_score) AS change_rate FROM ({_LATEST})"
+
+RANK_STATS_SQL = """
+SELECT iteration, max(abs((score - prev_score) / prev_score)) AS max_change_rate,
+       count(*)::BIGINT AS node_count, sum(score) AS total_score
+FROM saved_state GROUP BY iteration
+"""
+
+LEAK_PER_NODE_SQL = "SELECT iteration, (count(*) - sum(score)) / count(*) AS leak FROM saved_state GROUP BY iteration"
+
+FINAL_RANKS_SQL = f"""
+WITH s AS ({_LATEST}) SELECT node, score + ((SELECT count(*) FROM s) - (SELECT sum(score) FROM s)) / (SELECT count(*) FROM s) AS score FROM s
+"""
+
+CONTRIBUTIONS_SQL = f"""
+WITH e AS ({CLEAN_LINK_ROWS_SQL}), d AS (SELECT src, count(*) AS deg FROM e GROUP BY src), s AS ({_LATEST})
+SELECT e.link_id, e.src, e.dst, (s.score * 0.9) / d.deg AS share
+FROM e JOIN d USING (src) JOIN s ON s.node = e.src
+"""
+
+INFLOW_SQL = f"SELECT dst AS node, sum(share) AS inflow FROM ({CONTRIBUTIONS_SQL}) GROUP BY dst"
+
+INIT_RANKS_SQL = f"""
+SELECT DISTINCT src AS node, 1.0::DOUBLE AS score, -1000000.0::DOUBLE AS prev_score FROM ({LINK_EDGES_SQL})
+"""
+
+_STEP = f"""
+WITH e AS ({LINK_EDGES_SQL}), d AS (SELECT src, count(*) AS deg FROM e GROUP BY src), s AS (__STATE__),
+lk AS (SELECT (count(*) - sum(score)) / count(*) AS leak FROM s),
+nodes AS (SELECT node FROM s UNION SELECT src FROM e UNION SELECT dst FROM e),
+inf AS (SELECT e.dst AS node, sum((s.score * 0.9) / d.deg) AS inflow FROM e JOIN d USING (src) JOIN s ON s.node = e.src GROUP BY e.dst)
+SELECT n.node, 0.1 + (SELECT leak FROM lk) + coalesce(i.inflow, 0.0) AS score,
+       coalesce(s.score, -1000000.0) AS prev_score __EXTRA__
+FROM nodes n LEFT JOIN inf i USING (node) LEFT JOIN s USING (node)
+"""
+
+RANK_STEP_SQL = _STEP.replace("__STATE__", f"SELECT node, score FROM ({_LATEST})").replace(
+    "__EXTRA__", ", ((SELECT max(iteration) FROM saved_state) + 1)::INTEGER AS iteration"
+)
+
+UPDATE_RANKS_SQL = _STEP.replace(
+    "__STATE__", f"SELECT DISTINCT src AS node, 1.0::DOUBLE AS score FROM ({LINK_EDGES_SQL})"
+).replace("__EXTRA__", "").replace("(SELECT leak FROM lk)", "0.0")
+
+RESUME_RANKING_SQL = rank_rule_sql(
+    f"SELECT src, dst, 1 AS m FROM ({LINK_EDGES_SQL})",
+    start=f"""
+WITH s AS ({_LATEST}), lk AS (SELECT (count(*) - sum(score)) / count(*) AS leak FROM s)
+SELECT iteration AS k, node, score, (SELECT leak FROM lk) AS leak FROM s
+UNION ALL
+SELECT (SELECT max(iteration) FROM s), v.node, NULL, (SELECT leak FROM lk)
+FROM (SELECT src AS node FROM ({LINK_EDGES_SQL}) UNION SELECT dst FROM ({LINK_EDGES_SQL})) v
+WHERE v.node NOT IN (SELECT node FROM s)
+""",
+)

@@ -76,6 +76,7 @@ class Graph:
     edges: DataFrame  # src, chunk, dst, m (multiplicity), deg (out-degree of src)
     hubs: DataFrame  # src, chunks: sources split over several chunks
     num_partitions: int
+    hub_count: int
 
     @property
     def spark(self) -> SparkSession:
@@ -133,7 +134,8 @@ def prepare_graph(
         .agg((F.max("chunk") + 1).alias("chunks"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return Graph(cached, hubs, parts)
+    # Materialises both caches; the count decides whether iterations need the hub join.
+    return Graph(cached, hubs, parts, hubs.count())
 
 
 @dataclass
@@ -180,15 +182,15 @@ def _advance(
     ``constant`` is added to every node on top of its inflow.
     """
     spark = graph.spark
-    fan = (
-        state.select(F.col("node").alias("src"), F.col("score").alias("_score"))
-        .join(F.broadcast(graph.hubs), "src", "left")
-        .select(
+    fan = state.select(F.col("node").alias("src"), F.col("score").alias("_score"))
+    if graph.hub_count:
+        fan = fan.join(F.broadcast(graph.hubs), "src", "left").select(
             "src",
             F.explode(F.sequence(F.lit(0), F.coalesce(F.col("chunks"), F.lit(1)) - 1)).alias("chunk"),
             "_score",
         )
-    )
+    else:
+        fan = fan.select("src", F.lit(0).alias("chunk"), "_score")
     limit = _broadcast_limit(spark)
     if known_nodes is not None and 0 <= known_nodes * STATE_ROW_BYTES <= limit:
         fan = F.broadcast(fan)
@@ -297,7 +299,7 @@ def _run(
         )
         if own_dir and k - 1 > start:
             remove_own_dir(spark, snapshot_path(state_dir, k - 1))
-        state = spark.read.parquet(path)
+        state = spark.read.schema(new.schema).parquet(path)
         if change < tol:
             converged = True
             break
