@@ -73,7 +73,7 @@ TRACE_SCHEMA = T.StructType(
 class Graph:
     """A prepared, persisted edge table ready for repeated ranking passes."""
 
-    edges: DataFrame  # src, chunk, dst, m (multiplicity), deg (out-degree of src)
+    edges: DataFrame  # key struct<src, chunk>, dst, m (multiplicity), deg (out-degree of src)
     hubs: DataFrame  # src, chunks: sources split over several chunks
     num_partitions: int
     hub_count: int
@@ -84,11 +84,11 @@ class Graph:
 
     def sources(self) -> DataFrame:
         """Distinct nodes with an out-edge: (node)."""
-        return self.edges.select(F.col("src").alias("node")).distinct()
+        return self.edges.select(F.col("key.src").alias("node")).distinct()
 
     def vertices(self) -> DataFrame:
         """Every endpoint with a flag for having an out-edge: (node, out)."""
-        out = self.edges.select(F.col("src").alias("node"), F.lit(True).alias("out"))
+        out = self.edges.select(F.col("key.src").alias("node"), F.lit(True).alias("out"))
         into = self.edges.select(F.col("dst").alias("node"), F.lit(False).alias("out"))
         return out.unionByName(into).groupBy("node").agg(F.max("out").alias("out"))
 
@@ -123,15 +123,21 @@ def prepare_graph(
     degree = pairs.groupBy("src").agg(F.sum("m").alias("deg"))
     chunks = F.when(F.col("deg") > hub_edges, F.ceil(F.col("deg") / F.lit(hub_edges)))
     chunk = F.when(chunks.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), chunks))
+    # The join key is one struct column: a constant chunk on the state side
+    # cannot be folded into a filter that would re-key the join on src alone
+    # and re-shuffle the cached table.
     weighted = pairs.join(degree, "src").select(
-        "src", chunk.cast("int").alias("chunk"), "dst", F.col("m").cast("int").alias("m"), "deg"
+        F.struct("src", chunk.cast("int").alias("chunk")).alias("key"),
+        "dst",
+        F.col("m").cast("int").alias("m"),
+        "deg",
     )
-    cached = weighted.repartition(parts, "src", "chunk").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = weighted.repartition(parts, "key").persist(StorageLevel.MEMORY_AND_DISK)
     # At most (edge rows / hub_edges) sources are hubs, so this table stays small.
     hubs = (
-        cached.where(F.col("chunk") > 0)
-        .groupBy("src")
-        .agg((F.max("chunk") + 1).alias("chunks"))
+        cached.where(F.col("key.chunk") > 0)
+        .groupBy(F.col("key.src").alias("src"))
+        .agg((F.max("key.chunk") + 1).alias("chunks"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # Materialises both caches; the count decides whether iterations need the hub join.
@@ -196,7 +202,8 @@ def _advance(
         fan = F.broadcast(fan)
     elif known_nodes is not None:
         fan = fan.hint("shuffle_hash")
-    shares = graph.edges.join(fan, ["src", "chunk"]).select(
+    fan = fan.select(F.struct("src", F.col("chunk").cast("int").alias("chunk")).alias("key"), "_score")
+    shares = graph.edges.join(fan, "key").select(
         F.col("dst").alias("node"),
         ((F.col("_score") * F.lit(damping)) / F.col("deg") * F.col("m")).alias("share"),
         F.lit(None).cast("double").alias("prev"),
