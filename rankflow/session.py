@@ -57,3 +57,11 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
         if status.isFile() and not name.startswith(("_", ".")):
             names.append(status.getPath().toString())
     return sorted(names)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders directly inside a folder, sorted by name; empty if it is missing."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isDirectory())
