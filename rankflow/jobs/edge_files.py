@@ -31,8 +31,11 @@ def parse_edge_lines_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_lines.parse_edges(lines(spark, data_dir), id_type="string")
 
 
-def edge_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return edge_lines.edge_line_rejects(lines(spark, data_dir))
+def edge_line_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the malformed lines to a quarantine table; return it read back."""
+    out = output_dir or fresh_dir(spark, "edge-line-rejects")
+    edge_lines.edge_line_rejects(lines(spark, data_dir)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def drop_comments(spark: SparkSession, data_dir: str) -> DataFrame:

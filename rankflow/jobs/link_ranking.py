@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankflow.jobs.link_graph import HOST_KEYS_SQL, HOST_LINK_GRAPH_SQL, LINK_EDGES_SQL, link_edges
+from rankflow.jobs.link_graph import CLEAN_LINK_ROWS_SQL, HOST_KEYS_SQL, HOST_LINK_GRAPH_SQL, LINK_EDGES_SQL, link_edges
 from rankflow.jobs.sql import TRACE_SELECT, rank_rule_sql, textbook_rule_sql
 from rankflow.operators import results, urls
 from rankflow.plans.pagerank import RankResult, pagerank, prepare_graph, textbook_pagerank
@@ -132,6 +132,16 @@ def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.ranks.select(F.col("node").alias("host"), "score")
 
 
+def followed_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the cleaned graph without links marked nofollow, ugc or sponsored."""
+    clean = link_feed.clean_links(load(spark, data_dir, "links")).links
+    return pagerank(clean.where(link_feed.is_followed()).select("src", "dst")).ranks
+
+
+def host_link_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return urls.host_link_locality(link_edges(spark, data_dir), load(spark, data_dir, "url_ids"))
+
+
 def rank_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """End-to-end job on the crawler feed.
 
@@ -227,3 +237,16 @@ HOST_RANK_SQL = rank_rule_sql(
     f"SELECT src_host AS src, dst_host AS dst, link_count AS m FROM ({HOST_LINK_GRAPH_SQL})",
     select="SELECT node AS host, score + leak AS score FROM it WHERE k = (SELECT max(k) FROM it) AND score IS NOT NULL",
 )
+
+FOLLOWED_LINK_RANK_SQL = rank_rule_sql(
+    f"""SELECT src, dst, 1 AS m FROM ({CLEAN_LINK_ROWS_SQL})
+    WHERE NOT list_has_any(string_split(lower(trim(regexp_replace(coalesce(rel, ''), '[\\s,]+', ' ', 'g'))), ' '),
+                           ['nofollow', 'ugc', 'sponsored'])"""
+)
+
+HOST_LINK_LOCALITY_SQL = f"""
+SELECT src_host AS host, sum(link_count)::BIGINT AS out_links,
+       sum(CASE WHEN src_host = dst_host THEN link_count ELSE 0 END)::BIGINT AS internal_links,
+       sum(CASE WHEN src_host = dst_host THEN link_count ELSE 0 END) / sum(link_count) AS internal_share
+FROM ({HOST_LINK_GRAPH_SQL}) GROUP BY src_host
+"""

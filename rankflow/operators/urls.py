@@ -71,3 +71,22 @@ def unlinked_urls(url_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Address rows whose node takes no part in any edge: (node_id, url)."""
     nodes = vertices(edges).select(F.col("node").alias("node_id"))
     return url_ids.join(nodes, "node_id", "left_anti").select("node_id", "url")
+
+
+def host_link_locality(edges: DataFrame, url_ids: DataFrame) -> DataFrame:
+    """Per site: links out of its pages, how many stay on the site, and that share.
+
+    Columns: host, out_links, internal_links, internal_share. Only edges whose
+    both ends have a site key count, as in the host link graph.
+    """
+    hosts = host_link_graph(edges, url_ids)
+    return (
+        hosts.groupBy(F.col("src_host").alias("host"))
+        .agg(
+            F.sum("link_count").cast("long").alias("out_links"),
+            F.sum(F.when(F.col("src_host") == F.col("dst_host"), F.col("link_count")).otherwise(F.lit(0)))
+            .cast("long")
+            .alias("internal_links"),
+        )
+        .select("host", "out_links", "internal_links", (F.col("internal_links") / F.col("out_links")).alias("internal_share"))
+    )

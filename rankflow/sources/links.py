@@ -42,6 +42,20 @@ def clean_links(links: DataFrame) -> CleanLinks:
     return CleanLinks(clean, rejects)
 
 
+# rel values that ask crawlers not to pass ranking credit through a link.
+UNFOLLOWED_REL = ("nofollow", "ugc", "sponsored")
+
+
+def rel_tokens():
+    """The rel attribute as lower-case tokens split on white space and commas."""
+    return F.split(F.lower(F.trim(F.regexp_replace(F.coalesce(F.col("rel"), F.lit("")), r"[\s,]+", " "))), " ")
+
+
+def is_followed():
+    """True unless rel carries nofollow, ugc or sponsored (any case or spacing)."""
+    return ~F.arrays_overlap(rel_tokens(), F.array(*[F.lit(v) for v in UNFOLLOWED_REL]))
+
+
 def link_edges(links: DataFrame) -> DataFrame:
     """Edges (src, dst) of the cleaned feed, one per link."""
     return clean_links(links).links.select("src", "dst")

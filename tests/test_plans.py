@@ -56,3 +56,11 @@ def test_iteration_does_not_move_the_cached_edges(spark):
             assert not any("EvalPython" in line for line in lines)
     finally:
         graph.release()
+
+
+def test_per_group_top_list_limits_before_the_shuffle(spark):
+    from rankflow.operators.results import top_per_group
+
+    df = spark.range(10000).selectExpr("CAST(id % 7 AS STRING) AS host", "id AS node", "CAST(id % 13 AS DOUBLE) AS score")
+    p = top_per_group(df, "host", 3)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in p and "Partial" in p
