@@ -174,6 +174,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
         return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(raw))
 
 
+def _double(x: float) -> str:
+    """A SQL literal of exactly this double."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
 def _advance(
     graph: Graph,
     state: DataFrame,
@@ -185,49 +190,38 @@ def _advance(
 ) -> DataFrame:
     """One iteration: new state (node, score, prev_score[, out]) from ``state``.
 
-    ``constant`` is added to every node on top of its inflow.
+    ``constant`` is added to every node on top of its inflow. Expressions are
+    passed as SQL strings, which keeps the per-iteration planning cost to a
+    few calls into the JVM.
     """
     spark = graph.spark
-    fan = state.select(F.col("node").alias("src"), F.col("score").alias("_score"))
     if graph.hub_count:
-        fan = fan.join(F.broadcast(graph.hubs), "src", "left").select(
-            "src",
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("chunks"), F.lit(1)) - 1)).alias("chunk"),
-            "_score",
-        )
+        fan = state.selectExpr("node AS src", "score AS _score").join(F.broadcast(graph.hubs), "src", "left")
+        fan = fan.selectExpr("src", "explode(sequence(0, coalesce(chunks, 1) - 1)) AS chunk", "_score")
     else:
-        fan = fan.select("src", F.lit(0).alias("chunk"), "_score")
-    limit = _broadcast_limit(spark)
-    if known_nodes is not None and 0 <= known_nodes * STATE_ROW_BYTES <= limit:
+        fan = state.selectExpr("node AS src", "0 AS chunk", "score AS _score")
+    fan = fan.selectExpr("named_struct('src', src, 'chunk', CAST(chunk AS INT)) AS key", "_score")
+    if known_nodes is not None and 0 <= known_nodes * STATE_ROW_BYTES <= _broadcast_limit(spark):
         fan = F.broadcast(fan)
     elif known_nodes is not None:
         fan = fan.hint("shuffle_hash")
-    fan = fan.select(F.struct("src", F.col("chunk").cast("int").alias("chunk")).alias("key"), "_score")
-    shares = graph.edges.join(fan, "key").select(
-        F.col("dst").alias("node"),
-        ((F.col("_score") * F.lit(damping)) / F.col("deg") * F.col("m")).alias("share"),
-        F.lit(None).cast("double").alias("prev"),
+    none = "CAST(NULL AS DOUBLE)"
+    flag = ["CAST(NULL AS BOOLEAN) AS out"] if track_sinks else []
+    shares = graph.edges.join(fan, "key").selectExpr(
+        "dst AS node", f"(_score * {_double(damping)}) / deg * m AS share", f"{none} AS prev", *flag
     )
-    held_cols = ["node", F.lit(None).cast("double").alias("share"), F.col("score").alias("prev")]
-    if track_sinks:
-        shares = shares.withColumn("out", F.lit(None).cast("boolean"))
-        held_cols.append(F.col("out") if "out" in state.columns else F.lit(None).cast("boolean").alias("out"))
-    parts = [shares, state.select(*held_cols)]
+    held_flag = (["out"] if "out" in state.columns else flag) if track_sinks else []
+    parts = [shares, state.selectExpr("node", f"{none} AS share", "score AS prev", *held_flag)]
     if add_vertices:
-        v = graph.vertices().select(
-            "node", F.lit(None).cast("double").alias("share"), F.lit(None).cast("double").alias("prev"), "out"
+        parts.append(
+            graph.vertices().selectExpr("node", f"{none} AS share", f"{none} AS prev", *(["out"] if track_sinks else []))
         )
-        parts.append(v if track_sinks else v.drop("out"))
-    msgs = reduce(DataFrame.unionByName, parts)
-    aggs = [F.sum("share").alias("inflow"), F.max("prev").alias("prev")]
-    if track_sinks:
-        aggs.append(F.coalesce(F.max("out"), F.lit(False)).alias("out"))
-    out_cols = ["out"] if track_sinks else []
-    return msgs.groupBy("node").agg(*aggs).select(
-        "node",
-        (F.lit(constant) + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
-        F.coalesce(F.col("prev"), F.lit(NO_PREVIOUS)).alias("prev_score"),
-        *out_cols,
+    msgs = reduce(DataFrame.union, parts)
+    out = [F.expr("coalesce(max(out), false)").alias("out")] if track_sinks else []
+    return msgs.groupBy("node").agg(
+        F.expr(f"{_double(constant)} + coalesce(sum(share), 0.0D)").alias("score"),
+        F.expr(f"coalesce(max(prev), {_double(NO_PREVIOUS)})").alias("prev_score"),
+        *out,
     )
 
 
