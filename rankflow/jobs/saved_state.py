@@ -79,16 +79,12 @@ def init_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First iteration from the starting state (leak 0)."""
+    """First iteration from the starting state (leak 0), composed from the
+    start, contribution, inflow and update operators."""
     edges = link_edges(spark, data_dir)
-    start = ranking.init_ranks(edges).select("node", "score")
-    graph = prepare_graph(edges)
-    out = fresh_dir(spark, "first-iteration")
-    try:
-        advance_state(graph, start, leak=0.0).write.parquet(out)
-    finally:
-        graph.release()
-    return spark.read.parquet(out)
+    start = ranking.init_ranks(edges)
+    arriving = ranking.inflow(ranking.contributions(start, edges))
+    return ranking.update_ranks(start, arriving, leak_value=0.0, edges=edges)
 
 
 def change_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.ranking import DAMPING, NO_PREVIOUS, change_rate, leak
+from rankflow.functions.ranking import DAMPING, NO_PREVIOUS, base_score, change_rate, leak
 
 
 def latest_iteration(saved: DataFrame) -> int | None:
@@ -50,6 +50,7 @@ def init_state(edges: DataFrame, initial: float = 1.0) -> DataFrame:
 def contributions(state: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Share carried by each edge row whose source has a value:
     (link_id, src, dst, share) with share = damping * score(src) / deg(src).
+    Without a ``link_id`` column in ``edges`` the output has none either.
 
     The out-degree is an aggregate joined back on the source, so a source
     with very many edges is split by adaptive skew handling instead of being
@@ -57,11 +58,12 @@ def contributions(state: DataFrame, edges: DataFrame, damping: float = DAMPING)
     """
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     scores = state.select(F.col("node").alias("src"), F.col("score").alias("_score"))
+    ids = ["link_id"] if "link_id" in edges.columns else []
     return (
         edges.join(deg, "src")
         .join(scores, "src")
         .select(
-            "link_id",
+            *ids,
             "src",
             "dst",
             ((F.col("_score") * F.lit(damping)) / F.col("_deg")).alias("share"),
@@ -74,6 +76,29 @@ def inflow(contribs: DataFrame) -> DataFrame:
     return contribs.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow"))
 
 
+def update_ranks(
+    state: DataFrame, inflows: DataFrame, leak_value: float = 0.0, damping: float = DAMPING, edges: DataFrame | None = None
+) -> DataFrame:
+    """New state from the old state and the inflow: (node, score, prev_score).
+
+    A full outer join on node: every node of the state keeps a row (a node
+    without in-links gets ``(1 - damping) + leak``), every node receiving
+    inflow enters with the no-previous marker, and with ``edges`` every other
+    endpoint enters as well. The iterative loop fuses this step with the
+    inflow aggregation; this operator states it on its own.
+    """
+    old = state.select("node", F.col("score").alias("_old"))
+    joined = old.join(inflows.select("node", "inflow"), "node", "full")
+    if edges is not None:
+        ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        joined = joined.join(ends, "node", "full")
+    return joined.select(
+        "node",
+        (F.lit(base_score(damping) + leak_value) + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
+        F.coalesce(F.col("_old"), F.lit(NO_PREVIOUS)).alias("prev_score"),
+    )
+
+
 def change_rates(state: DataFrame) -> DataFrame:
     """Absolute relative change per node: (node, change_rate)."""
     return state.select("node", change_rate(F.col("score"), F.col("prev_score")).alias("change_rate"))
@@ -115,11 +140,14 @@ def check_state(state: DataFrame, iteration: int, tol: float = 0.01, max_iter: i
     )
 
 
-def final_ranks(state: DataFrame) -> DataFrame:
-    """Published scores: raw score plus the state's own leak: (node, score).
+def final_ranks(state: DataFrame, leak_value: float | None = None) -> DataFrame:
+    """Published scores: raw score plus the leak: (node, score).
 
-    The leak is a one-row global aggregate, broadcast to the scan.
+    Without ``leak_value`` the state's own leak is used, a one-row global
+    aggregate broadcast to the scan.
     """
+    if leak_value is not None:
+        return state.select("node", (F.col("score") + F.lit(leak_value)).alias("score"))
     stats = state.agg(F.count(F.lit(1)).alias("_n"), F.sum("score").alias("_t")).select(
         leak(F.col("_n"), F.col("_t")).alias("_leak")
     )

@@ -104,9 +104,12 @@ def prepare_graph(
     count: str | None = None,
     num_partitions: int | None = None,
     hub_edges: int = HUB_EDGES,
+    persist: bool = True,
 ) -> Graph:
     """Collapse, weigh, partition and persist an edge table.
 
+    ``persist=False`` skips the cache, for a single pass over the graph.
+
     ``count`` names an optional column of edge multiplicities (for example a
     link count of an aggregated graph); without it every row is one edge.
     A null endpoint fails the job.
@@ -132,14 +135,17 @@ def prepare_graph(
         F.col("m").cast("int").alias("m"),
         "deg",
     )
-    cached = weighted.repartition(parts, "key").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = weighted.repartition(parts, "key")
+    if persist:
+        cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
     # At most (edge rows / hub_edges) sources are hubs, so this table stays small.
     hubs = (
         cached.where(F.col("key.chunk") > 0)
         .groupBy(F.col("key.src").alias("src"))
         .agg((F.max("key.chunk") + 1).alias("chunks"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if persist:
+        hubs = hubs.persist(StorageLevel.MEMORY_AND_DISK)
     # Materialises both caches; the count decides whether iterations need the hub join.
     return Graph(cached, hubs, parts, hubs.count())
 
@@ -244,6 +250,20 @@ def advance_state(
     return _advance(graph, state, base_score(damping) + leak, damping, None, True, False)
 
 
+def pagerank_step(
+    state: DataFrame, edges: DataFrame | Graph, leak: float | None = None, damping: float = DAMPING
+) -> DataFrame:
+    """One iteration over an edge table or a prepared graph (see :func:`advance_state`)."""
+    if isinstance(edges, Graph):
+        return advance_state(edges, state, damping, leak)
+    return advance_state(prepare_graph(edges, persist=False), state, damping, leak)
+
+
+def convergence_trace(edges: DataFrame | Graph, **options) -> DataFrame:
+    """One row per iteration: iteration, max_change_rate, node_count, total_score, leak."""
+    return pagerank(edges, **options).trace
+
+
 def _check_args(damping: float, tol: float, max_iter: int) -> None:
     if not 0 <= damping < 1:
         raise ValueError("damping must satisfy 0 <= damping < 1")
