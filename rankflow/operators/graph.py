@@ -20,16 +20,31 @@ def vertices(edges: DataFrame) -> DataFrame:
     )
 
 
+def _both_ends(edges: DataFrame, src_fields: str, dst_fields: str) -> DataFrame:
+    """Each edge row as two rows, one per end, in a single pass over the input.
+
+    ``src_fields``/``dst_fields`` are SQL lists of extra struct fields for the
+    source and target row. Emitting both ends from one projection reads (and
+    de-duplicates) the edge input once, where a union of two selects would
+    compute it twice.
+    """
+    return edges.selectExpr(
+        f"explode(array(named_struct('node', src, {src_fields}), named_struct('node', dst, {dst_fields}))) AS e"
+    ).select("e.*")
+
+
 def _degree(edges: DataFrame, end: str, name: str) -> DataFrame:
     """Edge rows per node at one end, with 0 for every other endpoint.
 
-    Both ends are unioned into one aggregation instead of joining a count to
-    the vertex list: a single shuffle, pre-aggregated on the map side.
+    One aggregation over both ends instead of joining a count to the vertex
+    list: a single shuffle, pre-aggregated on the map side.
     """
-    other = "dst" if end == "src" else "src"
-    counted = edges.select(F.col(end).alias("node"), F.lit(1).alias("n"))
-    zero = edges.select(F.col(other).alias("node"), F.lit(0).alias("n"))
-    return counted.unionByName(zero).groupBy("node").agg(F.sum("n").cast("long").alias(name))
+    one, zero = ("1", "0") if end == "src" else ("0", "1")
+    return (
+        _both_ends(edges, f"'n', {one}", f"'n', {zero}")
+        .groupBy("node")
+        .agg(F.sum("n").cast("long").alias(name))
+    )
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
@@ -50,10 +65,12 @@ def adjacency(edges: DataFrame) -> DataFrame:
 
 
 def _ends(edges: DataFrame) -> DataFrame:
-    """Per node: whether it has an out-edge and whether it has an in-edge."""
-    out = edges.select(F.col("src").alias("node"), F.lit(True).alias("o"), F.lit(False).alias("i"))
-    into = edges.select(F.col("dst").alias("node"), F.lit(False).alias("o"), F.lit(True).alias("i"))
-    return out.unionByName(into).groupBy("node").agg(F.max("o").alias("o"), F.max("i").alias("i"))
+    """Per node: whether it has an out-edge (o) and whether it has an in-edge (i)."""
+    return (
+        _both_ends(edges, "'o', true, 'i', false", "'o', false, 'i', true")
+        .groupBy("node")
+        .agg(F.max("o").alias("o"), F.max("i").alias("i"))
+    )
 
 
 def sink_nodes(edges: DataFrame) -> DataFrame:
@@ -118,10 +135,11 @@ def heavy_in_degree(edges: DataFrame, share: float = 0.01) -> DataFrame:
 
     The counts are exact: a partially aggregated count per target costs one
     shuffle of at most one row per target and map task, and the edge total is
-    a global aggregate joined as a single row.
+    their sum, joined as a single row.
     """
     counts = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_degree_estimate"))
-    total = edges.agg(F.count(F.lit(1)).alias("_e"))
+    # The total comes from the same counts, so both branches share one exchange.
+    total = counts.agg(F.sum("in_degree_estimate").alias("_e"))
     return (
         counts.crossJoin(F.broadcast(total))
         .where(F.col("in_degree_estimate") >= F.lit(share) * F.col("_e"))

@@ -50,20 +50,15 @@ def with_hosts(ranks: DataFrame, url_ids: DataFrame) -> DataFrame:
 def url_aliases(url_ids: DataFrame) -> DataFrame:
     """Normal forms shared by several node ids: (url, node_ids, id_count).
 
-    Ids are de-duplicated per normal form with a partial aggregate first, so
-    only groups with two or more ids build an array.
+    One aggregation per normal form; the set of ids is built with a map-side
+    partial step, so repeated rows collapse before the shuffle.
     """
-    forms = (
-        url_ids.where(F.col("url").isNotNull())
-        .select(url_normal_form(F.col("url")).alias("url"), "node_id")
-        .distinct()
-    )
-    shared = forms.groupBy("url").agg(F.count(F.lit(1)).alias("id_count")).where(F.col("id_count") >= 2)
+    forms = url_ids.where(F.col("url").isNotNull()).select(url_normal_form(F.col("url")).alias("url"), "node_id")
     return (
-        forms.join(shared, "url")
-        .groupBy("url", "id_count")
-        .agg(F.array_sort(F.collect_list("node_id")).alias("node_ids"))
-        .select("url", "node_ids", F.col("id_count").cast("long").alias("id_count"))
+        forms.groupBy("url")
+        .agg(F.array_sort(F.collect_set("node_id")).alias("node_ids"))
+        .select("url", "node_ids", F.size("node_ids").cast("long").alias("id_count"))
+        .where(F.col("id_count") >= 2)
     )
 
 

@@ -88,9 +88,10 @@ class Graph:
 
     def vertices(self) -> DataFrame:
         """Every endpoint with a flag for having an out-edge: (node, out)."""
-        out = self.edges.select(F.col("key.src").alias("node"), F.lit(True).alias("out"))
-        into = self.edges.select(F.col("dst").alias("node"), F.lit(False).alias("out"))
-        return out.unionByName(into).groupBy("node").agg(F.max("out").alias("out"))
+        ends = self.edges.selectExpr(
+            "explode(array(named_struct('node', key.src, 'out', true), named_struct('node', dst, 'out', false))) AS e"
+        )
+        return ends.select("e.*").groupBy("node").agg(F.max("out").alias("out"))
 
     def release(self) -> None:
         self.edges.unpersist()
