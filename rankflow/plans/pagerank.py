@@ -73,29 +73,33 @@ TRACE_SCHEMA = T.StructType(
 class Graph:
     """A prepared, persisted edge table ready for repeated ranking passes."""
 
-    edges: DataFrame  # key struct<src, chunk>, dst, m (multiplicity), deg (out-degree of src)
-    hubs: DataFrame  # src, chunks: sources split over several chunks
+    edges: DataFrame  # key struct<src, chunk>, dst, m (multiplicity)
+    degree: DataFrame  # node, deg (out-edge rows), chunks (null unless split)
     num_partitions: int
     hub_count: int
+    source_count: int
 
     @property
     def spark(self) -> SparkSession:
         return self.edges.sparkSession
 
     def sources(self) -> DataFrame:
-        """Distinct nodes with an out-edge: (node)."""
-        return self.edges.select(F.col("key.src").alias("node")).distinct()
+        """Nodes with an out-edge: (node, deg, chunks)."""
+        return self.degree
 
     def vertices(self) -> DataFrame:
-        """Every endpoint with a flag for having an out-edge: (node, out)."""
-        ends = self.edges.selectExpr(
-            "explode(array(named_struct('node', key.src, 'out', true), named_struct('node', dst, 'out', false))) AS e"
+        """Every endpoint with its out-degree and chunk count (null for sinks)."""
+        targets = self.edges.selectExpr("dst AS node", "CAST(NULL AS BIGINT) AS deg", "CAST(NULL AS INT) AS chunks")
+        return (
+            self.degree.select("node", "deg", "chunks")
+            .union(targets)
+            .groupBy("node")
+            .agg(F.max("deg").alias("deg"), F.max("chunks").alias("chunks"))
         )
-        return ends.select("e.*").groupBy("node").agg(F.max("out").alias("out"))
 
     def release(self) -> None:
         self.edges.unpersist()
-        self.hubs.unpersist()
+        self.degree.unpersist()
 
 
 def prepare_graph(
@@ -107,13 +111,19 @@ def prepare_graph(
     hub_edges: int = HUB_EDGES,
     persist: bool = True,
 ) -> Graph:
-    """Collapse, weigh, partition and persist an edge table.
-
-    ``persist=False`` skips the cache, for a single pass over the graph.
+    """Collapse, partition and persist an edge table.
 
     ``count`` names an optional column of edge multiplicities (for example a
     link count of an aggregated graph); without it every row is one edge.
-    A null endpoint fails the job.
+    A null endpoint fails the job. ``persist=False`` skips the caches, for a
+    single pass over the graph.
+
+    Plan: one shuffle collapses repeated pairs; the out-degrees are a partial
+    aggregate of the pairs; the sources with more than ``hub_edges`` out-edges
+    (at most edge rows / ``hub_edges`` of them, so the list is small by
+    construction) are broadcast to assign chunks; one more shuffle partitions
+    the pairs by ``struct(src, chunk)``. The out-degree travels with the
+    state, not with every edge, so no edge-sized join is needed.
     """
     if hub_edges < 1:
         raise ValueError("hub_edges must be at least 1")
@@ -124,31 +134,36 @@ def prepare_graph(
     mult = F.col(count).cast("long") if count else F.lit(1).cast("long")
     rows = edges.select(checked.otherwise(s).alias("src"), d.alias("dst"), mult.alias("m"))
     pairs = rows.groupBy("src", "dst").agg(F.sum("m").alias("m"))
-    degree = pairs.groupBy("src").agg(F.sum("m").alias("deg"))
-    chunks = F.when(F.col("deg") > hub_edges, F.ceil(F.col("deg") / F.lit(hub_edges)))
-    chunk = F.when(chunks.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), chunks))
+    hubs = (
+        pairs.groupBy("src")
+        .agg(F.sum("m").alias("_deg"))
+        .where(F.col("_deg") > hub_edges)
+        .select("src", F.ceil(F.col("_deg") / F.lit(hub_edges)).cast("int").alias("_chunks"))
+    )
+    chunk = F.when(F.col("_chunks").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("_chunks")))
     # The join key is one struct column: a constant chunk on the state side
     # cannot be folded into a filter that would re-key the join on src alone
     # and re-shuffle the cached table.
-    weighted = pairs.join(degree, "src").select(
+    keyed = pairs.join(F.broadcast(hubs), "src", "left").select(
         F.struct("src", chunk.cast("int").alias("chunk")).alias("key"),
         "dst",
         F.col("m").cast("int").alias("m"),
-        "deg",
     )
-    cached = weighted.repartition(parts, "key")
+    cached = keyed.repartition(parts, "key")
     if persist:
         cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
-    # At most (edge rows / hub_edges) sources are hubs, so this table stays small.
-    hubs = (
-        cached.where(F.col("key.chunk") > 0)
-        .groupBy(F.col("key.src").alias("src"))
-        .agg((F.max("key.chunk") + 1).alias("chunks"))
+    # Chunks actually used by a source: 0..max(chunk). Derived from the cached
+    # table, so the input is read once.
+    degree = cached.groupBy(F.col("key.src").alias("node")).agg(
+        F.sum("m").alias("deg"),
+        F.when(F.max("key.chunk") > 0, F.max("key.chunk") + 1).cast("int").alias("chunks"),
     )
     if persist:
-        hubs = hubs.persist(StorageLevel.MEMORY_AND_DISK)
-    # Materialises both caches; the count decides whether iterations need the hub join.
-    return Graph(cached, hubs, parts, hubs.count())
+        degree = degree.persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialises both caches; the counts decide whether iterations split
+    # hubs and how the first iteration joins.
+    counts = degree.agg(F.count(F.lit(1)).alias("n"), F.count("chunks").alias("hubs")).first()
+    return Graph(cached, degree, parts, int(counts["hubs"]), int(counts["n"]))
 
 
 @dataclass
@@ -166,7 +181,8 @@ class RankResult:
 
     def state(self) -> DataFrame:
         """Raw state of the last iteration: node, score, prev_score."""
-        return self.ranks.sparkSession.read.parquet(snapshot_path(self.state_dir, self.iterations))
+        path = snapshot_path(self.state_dir, self.iterations)
+        return self.ranks.sparkSession.read.parquet(path).select("node", "score", "prev_score")
 
 
 def snapshot_path(state_dir: str, iteration: int) -> str:
@@ -193,42 +209,42 @@ def _advance(
     damping: float,
     known_nodes: int | None,
     add_vertices: bool,
-    track_sinks: bool,
 ) -> DataFrame:
-    """One iteration: new state (node, score, prev_score[, out]) from ``state``.
-
-    ``constant`` is added to every node on top of its inflow. Expressions are
-    passed as SQL strings, which keeps the per-iteration planning cost to a
-    few calls into the JVM.
+    """One iteration: new state (node, score, prev_score, deg, chunks) from ``state``.
+
+    ``constant`` is added to every node on top of its inflow. A state without
+    the out-degree columns (a start or a saved snapshot) gets them from the
+    graph first. Only nodes with out-edges enter the join with the edges.
+    Expressions are passed as SQL strings, which keeps the per-iteration
+    planning cost to a few calls into the JVM. Sinks are the rows with a null
+    out-degree.
     """
     spark = graph.spark
+    if "deg" not in state.columns:
+        state = state.select("node", "score").join(graph.degree, "node", "left")
+    senders = state.where(F.col("deg").isNotNull())
+    per_edge = f"(score * {_double(damping)}) / deg AS _w"
     if graph.hub_count:
-        fan = state.selectExpr("node AS src", "score AS _score").join(F.broadcast(graph.hubs), "src", "left")
-        fan = fan.selectExpr("src", "explode(sequence(0, coalesce(chunks, 1) - 1)) AS chunk", "_score")
+        fan = senders.selectExpr("node", "explode(sequence(0, coalesce(chunks, 1) - 1)) AS chunk", per_edge)
     else:
-        fan = state.selectExpr("node AS src", "0 AS chunk", "score AS _score")
-    fan = fan.selectExpr("named_struct('src', src, 'chunk', CAST(chunk AS INT)) AS key", "_score")
+        fan = senders.selectExpr("node", "0 AS chunk", per_edge)
+    fan = fan.selectExpr("named_struct('src', node, 'chunk', CAST(chunk AS INT)) AS key", "_w")
     if known_nodes is not None and 0 <= known_nodes * STATE_ROW_BYTES <= _broadcast_limit(spark):
         fan = F.broadcast(fan)
     elif known_nodes is not None:
         fan = fan.hint("shuffle_hash")
     none = "CAST(NULL AS DOUBLE)"
-    flag = ["CAST(NULL AS BOOLEAN) AS out"] if track_sinks else []
-    shares = graph.edges.join(fan, "key").selectExpr(
-        "dst AS node", f"(_score * {_double(damping)}) / deg * m AS share", f"{none} AS prev", *flag
-    )
-    held_flag = (["out"] if "out" in state.columns else flag) if track_sinks else []
-    parts = [shares, state.selectExpr("node", f"{none} AS share", "score AS prev", *held_flag)]
+    static = ["CAST(NULL AS BIGINT) AS deg", "CAST(NULL AS INT) AS chunks"]
+    shares = graph.edges.join(fan, "key").selectExpr("dst AS node", "_w * m AS share", f"{none} AS prev", *static)
+    parts = [shares, state.selectExpr("node", f"{none} AS share", "score AS prev", "deg", "chunks")]
     if add_vertices:
-        parts.append(
-            graph.vertices().selectExpr("node", f"{none} AS share", f"{none} AS prev", *(["out"] if track_sinks else []))
-        )
+        parts.append(graph.vertices().selectExpr("node", f"{none} AS share", f"{none} AS prev", "deg", "chunks"))
     msgs = reduce(DataFrame.union, parts)
-    out = [F.expr("coalesce(max(out), false)").alias("out")] if track_sinks else []
     return msgs.groupBy("node").agg(
         F.expr(f"{_double(constant)} + coalesce(sum(share), 0.0D)").alias("score"),
         F.expr(f"coalesce(max(prev), {_double(NO_PREVIOUS)})").alias("prev_score"),
-        *out,
+        F.max("deg").alias("deg"),
+        F.max("chunks").alias("chunks"),
     )
 
 
@@ -248,7 +264,8 @@ def advance_state(
         stats = state.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("score"), F.lit(0.0)).alias("t")).first()
         n, t = int(stats["n"]), float(stats["t"])
         leak = (n - t) / n if n > 0 else 0.0
-    return _advance(graph, state, base_score(damping) + leak, damping, None, True, False)
+    new = _advance(graph, state.select("node", "score"), base_score(damping) + leak, damping, None, True)
+    return new.select("node", "score", "prev_score")
 
 
 def pagerank_step(
@@ -301,7 +318,8 @@ def _run(
             constant = base + damping * (sink_mass / nodes if nodes else 0.0)
         else:
             constant = base + leak
-        new = _advance(graph, state, constant, damping, nodes, add_vertices_first and k == start + 1, textbook)
+        known = nodes if nodes is not None else graph.source_count
+        new = _advance(graph, state, constant, damping, known, add_vertices_first and k == start + 1)
         obs = Observation(f"rank-iteration-{k}")
         metrics = [
             F.coalesce(F.max(change_rate(F.col("score"), F.col("prev_score"))), F.lit(0.0)).alias("c"),
@@ -309,7 +327,7 @@ def _run(
             F.coalesce(F.sum("score"), F.lit(0.0)).alias("t"),
         ]
         if textbook:
-            metrics.append(F.coalesce(F.sum(F.when(~F.col("out"), F.col("score"))), F.lit(0.0)).alias("dm"))
+            metrics.append(F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("score"))), F.lit(0.0)).alias("dm"))
         path = snapshot_path(state_dir, k)
         new.observe(obs, *metrics).write.mode("overwrite").parquet(path)
         got = obs.get
@@ -363,7 +381,7 @@ def pagerank(
     """
     _check_args(damping, tol, max_iter)
     graph = edges if isinstance(edges, Graph) else prepare_graph(edges, num_partitions=num_partitions, hub_edges=hub_edges)
-    start = graph.sources().select("node", F.lit(1.0).alias("score"))
+    start = graph.sources().select("node", F.lit(1.0).alias("score"), "deg", "chunks")
     try:
         return _run(graph, start, 0, 0.0, None, damping, tol, max_iter, state_dir, add_vertices_first=False)
     finally:
@@ -431,9 +449,9 @@ def textbook_pagerank(
     try:
         verts = graph.vertices()
         stats = verts.agg(
-            F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("out"), F.lit(1))).alias("sinks")
+            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("deg").isNull(), F.lit(1))).alias("sinks")
         ).first()
-        start = verts.select("node", F.lit(1.0).alias("score"), "out")
+        start = verts.select("node", F.lit(1.0).alias("score"), "deg", "chunks")
         return _run(
             graph,
             start,

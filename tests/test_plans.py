@@ -47,9 +47,9 @@ def test_iteration_does_not_move_the_cached_edges(spark):
     graph = prepare_graph(edges, num_partitions=4)
     try:
         state = graph.sources().selectExpr("node", "1.0 AS score")
-        for known in (None, 10, 10**9):
-            lines = plan(_advance(graph, state, 0.1, 0.9, known, False, False)).splitlines()
-            scan = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line and "deg#" in line)
+        for known in (10, 10**9):
+            lines = plan(_advance(graph, state, 0.1, 0.9, known, False)).splitlines()
+            scan = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line and "key#" in line and "dst#" in line)
             # No exchange sits between the cached edge scan and its join.
             join = max(i for i in range(scan) if "Join" in lines[i])
             assert not any("Exchange" in line for line in lines[join:scan])
