@@ -60,3 +60,17 @@ def test_every_job_has_a_statement_or_is_approximate():
     jobs = {n for m in MODULES for n in vars(m) if callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__}
     public = {n for n in jobs if not n.startswith("_")}
     assert approximate <= public
+
+
+def test_hub_split_on_real_links_matches_oracle(spark):
+    """Force every source with more than 20 out-links to be split over chunks."""
+    from rankflow.jobs.link_graph import link_edges
+    from rankflow.plans.pagerank import pagerank, prepare_graph
+
+    graph = prepare_graph(link_edges(spark, data("sf0.01")), hub_edges=20)
+    try:
+        assert graph.hub_count > 0
+        ranks = pagerank(graph).ranks
+        assert compare(ranks, duck(data("sf0.01")), link_ranking.LINK_RANK_SQL) is None
+    finally:
+        graph.release()
