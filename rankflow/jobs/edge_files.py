@@ -51,6 +51,7 @@ def run_edge_file_job(
     input_lines: DataFrame,
     output_dir: str,
     id_type: str = "long",
+    pad: bool = False,
     **options,
 ) -> RankResult:
     """Edge-list lines in; ``all/``, ``top10/``, ``rejects/``, ``trace/`` out.
@@ -69,11 +70,19 @@ def run_edge_file_job(
     edges = classified.where(F.col("kind") == edge_lines.EDGE).select("src", "dst")
     result = pagerank(edges, state_dir=f"{output_dir}/state", **options)
     write_ranks(result.ranks, f"{output_dir}/all", ordered=True)
-    write_top_k(results.top_k(result.ranks, k=10), f"{output_dir}/top10")
+    write_top_k(results.top_k(result.ranks, k=10, pad=pad), f"{output_dir}/top10")
     result.trace.coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/trace")
     return result
 
 
+def run_job(
+    spark: SparkSession, input_path: str, output_path: str, id_type: str = "long", pad: bool = False, **options
+) -> RankResult:
+    """Edge-list text files (folders, globs, compressed files) in; ranked
+    outputs under ``output_path`` as in :func:`run_edge_file_job`."""
+    return run_edge_file_job(spark, edge_lines.read_lines(spark, input_path), output_path, id_type, pad, **options)
+
+
 def rank_edge_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or fresh_dir(spark, "edge-file-ranks")
     run_edge_file_job(spark, lines(spark, data_dir), out)

@@ -88,3 +88,26 @@ def test_stopped_run_resumes_to_the_same_result(spark, scratch):
     assert {r.node: r.score for r in resumed.ranks.collect()} == pytest.approx(
         {r.node: r.score for r in whole.ranks.collect()}, abs=1e-12
     )
+
+
+def test_edge_file_job_end_to_end(spark, scratch):
+    from rankflow.jobs.edge_files import run_job
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("# made-up graph for the test\n1 2\n1\t3\n\n2 3\n3 1\n3 4\nbad line here,\n")
+    with open(os.path.join(src, "b.txt"), "w") as f:
+        f.write("-5 1\n7 7\n")
+    out = os.path.join(scratch, "out")
+    result = run_job(spark, src, out, pad=True)
+    want = {r.node: r.score for r in pagerank(spark.createDataFrame(EDGES, "src long, dst long")).ranks.collect()}
+    got = {r.node: r.score for r in read_rank_folder(spark, os.path.join(out, "all")).collect()}
+    assert got == pytest.approx(want, abs=1e-12)
+    assert result.iterations > 1
+    top = read_top_file(spark, os.path.join(out, "top10")).collect()
+    assert [r.position for r in top] == list(range(1, 11))
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
+    assert [r.value for r in rejects] == ["bad line here,"]
+    with pytest.raises(FileExistsError):
+        run_job(spark, src, out)
