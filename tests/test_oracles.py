@@ -74,3 +74,22 @@ def test_hub_split_on_real_links_matches_oracle(spark):
         assert compare(ranks, duck(data("sf0.01")), link_ranking.LINK_RANK_SQL) is None
     finally:
         graph.release()
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_approx_node_count_within_five_percent(spark, size):
+    exact = duck(data(size)).execute(f"SELECT count(*) FROM ({link_graph.EDGE_VERTICES_SQL})").fetchone()[0]
+    estimate = link_graph.approx_node_count(spark, data(size)).first().node_count
+    assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_score_quantiles_within_rank_error(spark):
+    scores = sorted(r[0] for r in duck(data("sf0.01")).execute(f"SELECT score FROM ({link_ranking.LINK_RANK_SQL})").fetchall())
+    n = len(scores)
+    rows = link_ranking.score_quantiles_approx(spark, data("sf0.01")).collect()
+    assert [r.q for r in rows] == [0.5, 0.9, 0.99, 0.999]
+    for r in rows:
+        # Positions (1-based) in the ascending list whose score matches within rounding.
+        hits = [i + 1 for i, s in enumerate(scores) if abs(s - r.score) <= 1e-9 * max(1.0, abs(s))]
+        assert hits, r
+        assert min(abs(i - r.q * n) for i in hits) <= 0.001 * n + 1
