@@ -53,6 +53,7 @@ def test_host_key(spark, host, key):
     assert df.select(host_key(F.col("host")).alias("k")).first().k == key
 
 
+# The host names and addresses below are made up for the test.
 @pytest.mark.parametrize(
     "url, form",
     [
