@@ -52,3 +52,14 @@ def test_textbook_rank_is_the_exact_fixed_point(spark):
     for node, p in want.items():
         assert got[node] == pytest.approx(p, rel=1e-8)
 
+
+
+def test_late_leak_fixed_point_is_shifted_textbook_rank(spark):
+    # At convergence every node receives the same constant, so
+    # score = (1 - L) * p + L with p the textbook vector and L the last leak.
+    edges = [(1, 2), (1, 3), (2, 3), (3, 1), (3, 4)]
+    result = pagerank(spark.createDataFrame(edges, "src long, dst long"), tol=1e-9, max_iter=200)
+    p = textbook(edges)
+    got = scores(result)
+    for node, value in p.items():
+        assert got[node] == pytest.approx((1 - result.leak) * value + result.leak, abs=1e-8)
