@@ -64,3 +64,12 @@ def test_per_group_top_list_limits_before_the_shuffle(spark):
     df = spark.range(10000).selectExpr("CAST(id % 7 AS STRING) AS host", "id AS node", "CAST(id % 13 AS DOUBLE) AS score")
     p = top_per_group(df, "host", 3)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_plan_does_not_grow_with_iterations(spark):
+    from rankflow.plans.pagerank import pagerank
+
+    edges = spark.createDataFrame([(i, (i * 3) % 20) for i in range(40)], "src long, dst long")
+    short = pagerank(edges, tol=0.0, max_iter=2).ranks
+    long = pagerank(edges, tol=0.0, max_iter=9).ranks
+    assert len(plan(short).splitlines()) == len(plan(long).splitlines())
