@@ -74,7 +74,8 @@ def textbook_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.probability_ranks(link_rank(spark, data_dir))
+    ranked = rank_link_graph(spark, data_dir)
+    return results.probability_ranks(ranked.ranks, ranked.node_count)
 
 
 def rank_positions(spark: SparkSession, data_dir: str) -> DataFrame:

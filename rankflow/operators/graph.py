@@ -135,13 +135,9 @@ def heavy_in_degree(edges: DataFrame, share: float = 0.01) -> DataFrame:
 
     The counts are exact: a partially aggregated count per target costs one
     shuffle of at most one row per target and map task, and the edge total is
-    their sum, joined as a single row.
+    their sum.
     """
     counts = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_degree_estimate"))
-    # The total comes from the same counts, so both branches share one exchange.
-    total = counts.agg(F.sum("in_degree_estimate").alias("_e"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("in_degree_estimate") >= F.lit(share) * F.col("_e"))
-        .select("node", "in_degree_estimate")
-    )
+    # The edge total is one number, the sum of the counts, applied as a literal.
+    total = counts.agg(F.sum("in_degree_estimate")).first()[0] or 0
+    return counts.where(F.col("in_degree_estimate") >= F.lit(share * total))

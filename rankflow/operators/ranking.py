@@ -143,12 +143,11 @@ def check_state(state: DataFrame, iteration: int, tol: float = 0.01, max_iter: i
 def final_ranks(state: DataFrame, leak_value: float | None = None) -> DataFrame:
     """Published scores: raw score plus the leak: (node, score).
 
-    Without ``leak_value`` the state's own leak is used, a one-row global
-    aggregate broadcast to the scan.
+    Without ``leak_value`` the state's own leak is used: one global aggregate
+    whose single number is added as a literal.
     """
-    if leak_value is not None:
-        return state.select("node", (F.col("score") + F.lit(leak_value)).alias("score"))
-    stats = state.agg(F.count(F.lit(1)).alias("_n"), F.sum("score").alias("_t")).select(
-        leak(F.col("_n"), F.col("_t")).alias("_leak")
-    )
-    return state.crossJoin(F.broadcast(stats)).select("node", (F.col("score") + F.col("_leak")).alias("score"))
+    if leak_value is None:
+        stats = state.agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("t")).first()
+        n, t = int(stats["n"]), float(stats["t"] or 0.0)
+        leak_value = (n - t) / n if n > 0 else 0.0
+    return state.select("node", (F.col("score") + F.lit(leak_value)).alias("score"))

@@ -38,18 +38,15 @@ def top_k(ranks: DataFrame, k: int = 10, pad: bool = False, ties: tuple[str, ...
     if not pad:
         return top
     slots = ranks.sparkSession.range(1, k + 1).withColumnRenamed("id", "position")
-    # Only the k-row top list and k slots are involved; both sides are tiny.
+    # Only the k-row top list and k slots are involved, so a window over all
+    # k rows is bounded; it drops the padding when no real row exists.
     filled = slots.join(top, "position", "left").select(
         "position",
         F.coalesce(F.col("node"), F.lit(0).cast(top.schema["node"].dataType)).alias("node"),
         F.coalesce(F.col("score"), F.lit(0.0)).alias("score"),
+        F.max(F.col("node").isNotNull().cast("int")).over(Window.partitionBy()).alias("_real"),
     )
-    nonempty = top.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        filled.crossJoin(F.broadcast(nonempty))
-        .where(F.col("_n") > 0)
-        .select("position", "node", "score")
-    )
+    return filled.where(F.col("_real") == 1).select("position", "node", "score")
 
 
 def rank_positions(ranks: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -84,10 +81,13 @@ def rank_positions(ranks: DataFrame, num_partitions: int | None = None) -> DataF
     )
 
 
-def probability_ranks(ranks: DataFrame) -> DataFrame:
-    """Scores as shares of the total node count: (node, probability)."""
-    n = ranks.agg(F.count(F.lit(1)).alias("_n"))
-    return ranks.crossJoin(F.broadcast(n)).select("node", (F.col("score") / F.col("_n")).alias("probability"))
+def probability_ranks(ranks: DataFrame, node_count: int | None = None) -> DataFrame:
+    """Scores as shares of the node count: (node, probability).
+
+    The count is one number (counted here when not given) applied as a literal.
+    """
+    n = ranks.count() if node_count is None else node_count
+    return ranks.select("node", (F.col("score") / F.lit(float(n))).alias("probability"))
 
 
 def score_summary(ranks: DataFrame) -> DataFrame:
