@@ -56,7 +56,9 @@ def contributions(state: DataFrame, edges: DataFrame, damping: float = DAMPING)
     with very many edges is split by adaptive skew handling instead of being
     held by one window task.
     """
-    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    # Counting dst (never null in an edge) makes both branches read the same
+    # columns of the edge input, so an upstream de-duplication runs once.
+    deg = edges.groupBy("src").agg(F.count("dst").alias("_deg"))
     scores = state.select(F.col("node").alias("src"), F.col("score").alias("_score"))
     ids = ["link_id"] if "link_id" in edges.columns else []
     return (
