@@ -73,3 +73,25 @@ def test_plan_does_not_grow_with_iterations(spark):
     short = pagerank(edges, tol=0.0, max_iter=2).ranks
     long = pagerank(edges, tol=0.0, max_iter=9).ranks
     assert len(plan(short).splitlines()) == len(plan(long).splitlines())
+
+
+def test_link_jobs_read_the_feed_once(spark):
+    import os
+
+    from rankflow.jobs import link_graph, saved_state
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    jobs = [
+        link_graph.in_degrees,
+        link_graph.out_degrees,
+        link_graph.sink_nodes,
+        link_graph.source_only_nodes,
+        link_graph.approx_top_in_degree,
+        saved_state.contributions,
+    ]
+    for job in jobs:
+        df = job(spark, data)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        scans = [line for line in final.splitlines() if "FileScan parquet" in line and "links.parquet" in line]
+        assert len(scans) == 1, job.__name__
