@@ -13,16 +13,18 @@ Score lost at sinks is handed back one iteration late through the leak, so on
 graphs with sinks the result is not textbook PageRank; :func:`textbook_pagerank`
 computes that one.
 
-Physical plan, per iteration:
+Physical plan:
 
 1. The graph is prepared once: repeated edges are collapsed into pairs with a
-   multiplicity, each pair carries its source's out-degree, and the table is
-   hash-partitioned by ``(src, chunk)`` and persisted. ``chunk`` is 0 except for
-   sources with more than ``hub_edges`` out-edges, whose pairs are spread over
-   several chunks so that no task holds a whole hub.
-2. The state is joined to the cached pairs: it is broadcast while its observed
-   size allows, otherwise shuffled into the cached partitioning and hashed (the
-   cached pairs never move). Hub rows of the state are replicated per chunk.
+   multiplicity, hash-partitioned by ``struct(src, chunk)`` and persisted.
+   ``chunk`` is 0 except for sources with more than ``hub_edges`` out-edges,
+   whose pairs are spread over several chunks so that no task holds a whole
+   hub. Out-degrees and chunk counts come from the cached pairs and travel
+   with the state rows, not with every edge.
+2. Each iteration joins the nodes that have out-edges to the cached pairs,
+   which never move: the senders are broadcast while their observed size
+   allows, otherwise shuffled into the cached partitioning and hashed. Hub
+   rows are replicated once per chunk.
 3. Contributions and the old state are unioned and aggregated by node: one
    shuffle whose map side pre-sums the shares, so a node receiving a third of
    all links sends one partial sum per map task.
@@ -78,6 +80,7 @@ class Graph:
     num_partitions: int
     hub_count: int
     source_count: int
+    chunk_rows: int = 0  # extra sender rows from replicating hubs per chunk
 
     @property
     def spark(self) -> SparkSession:
@@ -162,8 +165,12 @@ def prepare_graph(
         degree = degree.persist(StorageLevel.MEMORY_AND_DISK)
     # Materialises both caches; the counts decide whether iterations split
     # hubs and how the first iteration joins.
-    counts = degree.agg(F.count(F.lit(1)).alias("n"), F.count("chunks").alias("hubs")).first()
-    return Graph(cached, degree, parts, int(counts["hubs"]), int(counts["n"]))
+    counts = degree.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("chunks").alias("hubs"),
+        F.coalesce(F.sum(F.col("chunks") - 1), F.lit(0)).alias("extra"),
+    ).first()
+    return Graph(cached, degree, parts, int(counts["hubs"]), int(counts["n"]), int(counts["extra"]))
 
 
 @dataclass
@@ -229,7 +236,8 @@ def _advance(
     else:
         fan = senders.selectExpr("node", "0 AS chunk", per_edge)
     fan = fan.selectExpr("named_struct('src', node, 'chunk', CAST(chunk AS INT)) AS key", "_w")
-    if known_nodes is not None and 0 <= known_nodes * STATE_ROW_BYTES <= _broadcast_limit(spark):
+    # Senders are at most the known nodes plus one row per extra hub chunk.
+    if known_nodes is not None and 0 <= (known_nodes + graph.chunk_rows) * STATE_ROW_BYTES <= _broadcast_limit(spark):
         fan = F.broadcast(fan)
     elif known_nodes is not None:
         fan = fan.hint("shuffle_hash")
@@ -407,7 +415,6 @@ def resume_pagerank(
     join with the no-previous marker.
     """
     _check_args(damping, tol, max_iter)
-    spark = saved_state.sparkSession
     last = saved_state.agg(F.max("iteration")).first()[0]
     if last is None:
         return pagerank(edges, damping, tol, max_iter, state_dir, num_partitions, hub_edges)
