@@ -14,7 +14,7 @@ Input is a lines DataFrame with at least ``value``; ``line_id``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankflow.functions.text import is_blank, to_long, tokens
@@ -123,13 +123,31 @@ def edge_file_stats(lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` (folders, globs, compressed files) as lines.
 
-    Columns: line_id (unique, not ordered), file_name, line_no (null: plain
-    text splits carry no line numbers), value.
+    Columns: line_id (unique, not ordered), file_name, line_no (from 1 within
+    its file), value.
+
+    Line numbers need no pass over whole files in one task: each line gets an
+    id that grows within its input split, and a table with one row per split
+    (its line count) gives the split's offset within its file by a running
+    sum. Every line then adds its split's offset to its position in the split.
     """
-    return spark.read.text(path).select(
+    raw = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        "value",
+    )
+    splits = raw.groupBy("file_name", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("line_id").alias("_first")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    return raw.join(offsets, ["file_name", "_start"]).select(
+        "line_id",
+        "file_name",
+        (F.col("_before") + F.col("line_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "value",
     )
 

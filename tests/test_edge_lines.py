@@ -82,3 +82,24 @@ def test_drop_comments_tests_only_the_first_character(spark):
     values = ["# c", " # kept", "", "1 2"]
     kept = [r.value for r in drop_comments(lines_df(spark, values)).orderBy("line_id").collect()]
     assert kept == [" # kept", "", "1 2"]
+
+
+def test_text_files_get_line_numbers_across_splits(spark, tmp_path):
+    from rankflow.sources.edge_lines import read_lines
+
+    # Made-up edge files; small splits force several splits per file.
+    expected = {}
+    for name, count in (("a.txt", 300), ("b.txt", 7)):
+        lines = [f"{i} {i + 1}" if i % 5 else f"# comment {i}" for i in range(1, count + 1)]
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        expected[name] = lines
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        rows = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len({r.line_id for r in rows}) == len(rows) == 307
+    for r in rows:
+        name = r.file_name.rsplit("/", 1)[1]
+        assert expected[name][r.line_no - 1] == r.value
