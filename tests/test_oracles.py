@@ -93,3 +93,9 @@ def test_score_quantiles_within_rank_error(spark):
         hits = [i + 1 for i, s in enumerate(scores) if abs(s - r.score) <= 1e-9 * max(1.0, abs(s))]
         assert hits, r
         assert min(abs(i - r.q * n) for i in hits) <= 0.001 * n + 1
+
+
+@pytest.mark.parametrize("name", ["rank_edge_files", "host_rank", "resume_ranking", "top_pages_per_host"])
+def test_ranking_jobs_on_odd_rows(spark, name):
+    job, sql = CASES[name]
+    assert compare(job(spark, data("odd")), duck(data("odd")), sql) is None
