@@ -56,18 +56,35 @@ def run_edge_file_job(
 ) -> RankResult:
     """Edge-list lines in; ``all/``, ``top10/``, ``rejects/``, ``trace/`` out.
 
-    Malformed lines are written to ``rejects/`` with file and line number.
-    Scores are written as ``node TAB score`` lines ordered by node, and the top
-    ten as one ordered file. An existing output folder is refused before any
-    work starts.
+    The text is parsed once: edge and malformed lines are staged as Parquet
+    under ``lines/kind=edge`` and ``lines/kind=malformed`` in one job, so the
+    rejects and the ranking read the small typed table instead of parsing the
+    text again. Malformed lines are written to ``rejects/`` with file and line
+    number. Scores are written as ``node TAB score`` lines ordered by node, and
+    the top ten as one ordered file. An existing output folder is refused
+    before any work starts.
     """
     if path_exists(spark, output_dir):
         raise FileExistsError(f"output folder exists: {output_dir}")
+    kind = F.col("kind")
     classified = edge_lines.classify_lines(input_lines, id_type)
-    classified.where(F.col("kind") == edge_lines.MALFORMED).select(
+    kept = classified.where(kind.isin(edge_lines.EDGE, edge_lines.MALFORMED)).select(
+        "line_id",
+        "file_name",
+        "line_no",
+        F.when(kind == edge_lines.MALFORMED, F.col("value")).alias("value"),
+        "src",
+        "dst",
+        "reason",
+        "kind",
+    )
+    kept.write.mode("errorifexists").partitionBy("kind").parquet(f"{output_dir}/lines")
+    # The schema is known, so an input without edges or rejects reads back empty.
+    staged = spark.read.schema(kept.schema).parquet(f"{output_dir}/lines")
+    staged.where(kind == edge_lines.MALFORMED).select(
         "line_id", "file_name", "line_no", "value", "reason"
     ).write.mode("errorifexists").parquet(f"{output_dir}/rejects")
-    edges = classified.where(F.col("kind") == edge_lines.EDGE).select("src", "dst")
+    edges = staged.where(kind == edge_lines.EDGE).select("src", "dst")
     result = pagerank(edges, state_dir=f"{output_dir}/state", **options)
     write_ranks(result.ranks, f"{output_dir}/all", ordered=True)
     write_top_k(results.top_k(result.ranks, k=10, pad=pad), f"{output_dir}/top10")

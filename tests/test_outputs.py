@@ -111,3 +111,17 @@ def test_edge_file_job_end_to_end(spark, scratch):
     assert [r.value for r in rejects] == ["bad line here,"]
     with pytest.raises(FileExistsError):
         run_job(spark, src, out)
+
+
+def test_edge_file_job_on_comments_only(spark, scratch):
+    from rankflow.jobs.edge_files import run_job
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("# nothing but comments\n#\n")
+    out = os.path.join(scratch, "out")
+    result = run_job(spark, src, out)
+    assert result.iterations == 1
+    assert read_rank_folder(spark, os.path.join(out, "all")).count() == 0
+    assert spark.read.parquet(os.path.join(out, "rejects")).count() == 0
