@@ -7,13 +7,15 @@ return (texts, spans, files) to one comparable row for each document.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import chat, copies, mixing, quality
+from rankflow.llm import chat, copies, decontaminate, licenses, mixing, quality, similar, token_files
 from rankflow.llm.scratch import staged
+from rankflow.session import fresh_dir
 from rankflow.tables import load
 
 
@@ -71,3 +73,39 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of all sources by their weights."""
     return mixing.mix_sources(load(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence phrases and notices in every document."""
+    return licenses.scan_licenses(load(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words lie in benchmark phrases, and of which items."""
+    found = decontaminate.benchmark_hits(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's JSON text, from a folder that defaults to TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, read the files back, and list where each document lies in them."""
+    path = fresh_dir(spark, "tokens")
+    token_files.write_tokens(load(spark, data_dir, "documents"), path, tokenizer_definition())
+    return token_files.read_tokens(spark, path)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its number of four-word runs and its group of documents with nearly the same ones."""
+    return similar.similar_groups(load(spark, data_dir, "documents"))
