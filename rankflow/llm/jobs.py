@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import chat, copies, decontaminate, licenses, mixing, quality, similar, token_files
+from rankflow.llm import chat, copies, decontaminate, licenses, mixing, quality, repeats, similar, token_files
 from rankflow.llm.scratch import staged
 from rankflow.session import fresh_dir
 from rankflow.tables import load
@@ -109,3 +109,15 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its number of four-word runs and its group of documents with nearly the same ones."""
     return similar.similar_groups(load(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its bytes lie in strings of 100 bytes that occur earlier, and a digest of the rest."""
+    found = repeats.remove_repeats(load(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("cut_start").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

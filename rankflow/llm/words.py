@@ -48,7 +48,7 @@ _BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least n of each."""
     global _powers
     if len(_powers[0]) < n:
@@ -108,7 +108,7 @@ class Words:
         self.start = np.flatnonzero(edge_start)
         self.end = np.flatnonzero(edge_end) + 1
         self.rows = np.searchsorted(self.start, self.offsets)
-        power, inverse = _power_tables(len(self.data) + 1)
+        power, inverse = power_tables(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * power[: len(self.data)], out=sums[1:])
         self.hash = scramble((sums[self.end] - sums[self.start]) * inverse[self.start])
