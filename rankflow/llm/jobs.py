@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import chat, copies, decontaminate, licenses, mixing, quality, repeats, similar, token_files
-from rankflow.llm.scratch import staged
+from rankflow.llm import chat, copies, decontaminate, licenses, mixing, passages, quality, repeats, similar, token_files
 from rankflow.session import fresh_dir
 from rankflow.tables import load
 
@@ -64,9 +63,9 @@ def held_out() -> F.Column:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality with a model fitted to labelled documents that are not held out."""
-    measured = staged(quality.text_features(load(spark, data_dir, "documents")), "features")
-    model = quality.fit_quality(measured, load(spark, data_dir, "labels").where(~held_out()))
-    scored = quality.score_quality(measured, model)
+    docs = load(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, load(spark, data_dir, "labels").where(~held_out()))
+    scored = quality.score_quality(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -121,3 +120,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("cut_start").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that nearly repeat in an earlier document, and where."""
+    return passages.repeated_passages(load(spark, data_dir, "documents"))

@@ -5,9 +5,8 @@ the bins of some pairs of features. Boosting goes through the tables in
 cycles; each turn fits a tree of one split (two for a pair) to what is still
 wrong and adds its leaf values to the table. Scoring looks up bins and adds.
 
-Features are shares and ratios of the text's own bytes and words. They are
-computed in one pass over all texts; the model is fitted on the driver to a
-bounded sample of labelled rows.
+Features are shares and ratios of the text's own bytes and words. The model is
+fitted on the driver to a bounded sample of labelled documents.
 """
 
 from __future__ import annotations
@@ -192,38 +191,49 @@ def fit(x: np.ndarray, y: np.ndarray, cycles: int = 150, pairs: int = 6, rate: f
     return model
 
 
-def _measure(batches):
-    for batch in slices(batches):
-        x = features(batch.column("text"))
-        values = pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "features"])
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> AdditiveModel:
+    """Fit the model to labelled documents.
 
+    docs: doc_id and text. labels: doc_id and quality (0 or 1; other values are
+    left aside). Of more than `rows` labels, those with the smallest hashes of
+    their ids are taken, so that only so many documents are measured for it.
+    """
+    known = labels.where("quality in (0, 1)").selectExpr("doc_id as _id", "cast(quality as double) quality")
+    sample = known.orderBy(F.xxhash64("_id"), "_id", "quality").limit(rows)
+
+    def measure(batches):
+        for batch in slices(batches):
+            x = features(batch.column("text"))
+            values = pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), values], ["doc_id", "quality", "x"])
 
-def text_features(docs: DataFrame) -> DataFrame:
-    """doc_id and the array of FEATURES of every document; a null text counts as empty."""
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(_measure, "doc_id long, features array<double>")
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    found = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "quality", "text")
+    table = found.mapInArrow(measure, "doc_id long, quality double, x array<double>").toArrow()
+    order = np.argsort(table.column("doc_id").to_numpy(), kind="stable")
+    x = table.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+    return fit(x[order], table.column("quality").to_numpy()[order])
 
 
-def fit_quality(measured: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> AdditiveModel:
-    """Fit the model to the labelled documents.
+def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """doc_id and score (0 to 1; higher: label 1 is likelier) of every document.
 
-    measured: from `text_features`. labels: doc_id and quality (0 or 1; other
-    values are left aside). Of more than `rows` labelled documents, those with
-    the smallest hashes of their ids are taken.
+    A null text counts as empty; repeated rows keep their own scores, and an
+    empty table gives no rows.
     """
-    known = labels.where("quality in (0, 1)").selectExpr("doc_id as _id", "cast(quality as double) quality")
-    sample = measured.join(known, F.col("doc_id") == F.col("_id")).select("features", "quality", F.xxhash64("doc_id").alias("at"), "doc_id")
-    found = sample.orderBy("at", "doc_id", "quality").limit(rows).collect()
-    x = np.array([r.features for r in found]).reshape(-1, len(FEATURES))
-    return fit(x, np.array([r.quality for r in found]))
+
+    def score(batches):
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(features(batch.column("text"))))], ["doc_id", "score"])
+
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
-def score_quality(measured: DataFrame, model: AdditiveModel) -> DataFrame:
-    """doc_id and score (0 to 1; higher: label 1 is likelier) of every measured document."""
+def good_documents(docs: DataFrame, model: AdditiveModel, least: float = 0.5) -> DataFrame:
+    """The rows of docs, with all their columns, that score at least `least`."""
 
-    def look_up(batches):
-        for batch in batches:
-            x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x))], ["doc_id", "score"])
+    def choose(batches):
+        for batch in slices(batches):
+            yield batch.filter(pa.array(model.score(features(batch.column("text"))) >= least))
 
-    return measured.mapInArrow(look_up, "doc_id long, score double")
+    return docs.mapInArrow(choose, docs.schema)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankflow.llm.minima import window_minima
 from rankflow.llm.scratch import staged
 from rankflow.llm.words import power_tables, flat_bytes, scramble, slices, whole_groups
 
@@ -42,23 +43,9 @@ class Anchors:
         strings = max(len(self.data) - length + 1, 0)
         grams = strings + length - ANCHOR_BYTES if strings else 0
         hashes = scramble((upto[ANCHOR_BYTES : ANCHOR_BYTES + grams] - upto[:grams]) * inverse[:grams])
-        # The smallest hash, and of equal ones the first place, in each string.
-        least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(grams, dtype=np.uint64)
-        width, reach = length - ANCHOR_BYTES + 1, 1
-        while 2 * reach <= width:
-            least = np.minimum(least[:-reach], least[reach:])
-            reach *= 2
-        if width > reach:
-            least = np.minimum(least[: len(least) - (width - reach)], least[width - reach :])
-        anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
         row = np.repeat(np.arange(len(column)), np.diff(self.offsets))[:strings]
         inside = np.flatnonzero(np.arange(strings) + length <= self.offsets[1:][row])
-        anchor, row = anchor[inside], row[inside]
-        new = np.ones(len(inside), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
-        begin = inside[new]
-        end = inside[np.append(new[1:], True)[: len(new)]]
-        anchor, self.row = anchor[new], row[new]
+        anchor, self.row, begin, end = window_minima(hashes, length - ANCHOR_BYTES + 1, inside, row[inside])
         self.key = hashes[anchor].astype(np.int64)
         whole = (upto[end + length] - upto[begin]) * inverse[begin]
         self.segment = scramble(whole + (anchor - begin).astype(np.uint64)).astype(np.int64)
