@@ -17,6 +17,7 @@ reads the files alike.
 
 from __future__ import annotations
 
+import functools
 import zlib
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from rankflow.llm.words import SPACED, Words, slices
 
 #: Ids in a block, and about so many in a group.
-BLOCK_IDS, GROUP_IDS = 1024, 4 << 20
+BLOCK_IDS, GROUP_IDS = 1024, 2 << 20
 #: Slots of the table that remembers what followed a context, for each order.
 SLOTS = 512
 #: Probabilities are shares of 2**28; frequencies of single ids are shares of 2**16.
@@ -108,7 +109,7 @@ def _advance(low, span, move) -> None:
 def encode(ids: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Code ids below 2**16: the number of 16-bit words of each block, and all words."""
     blocks, rest = -(-len(ids) // BLOCK_IDS), len(ids) % BLOCK_IDS
-    block = np.zeros(blocks * BLOCK_IDS, np.int64)
+    block = np.zeros(blocks * BLOCK_IDS, np.uint16)
     block[: len(ids)] = ids
     block = np.ascontiguousarray(block.reshape(blocks, BLOCK_IDS).T)
     before = np.cumsum(parts) - parts
@@ -123,7 +124,7 @@ def encode(ids: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if rest and step == rest:
             model.narrow(blocks - 1)
         live = len(model.last)
-        symbol = block[step, :live]
+        symbol = block[step, :live].astype(np.int64)
         two, one, end_two, end_one = model.predict()
         by_two, by_one = two == symbol, one == symbol
         unit = (TOTAL - end_one) >> 16
@@ -154,7 +155,7 @@ def decode(count: int, parts: np.ndarray, used: np.ndarray, words: np.ndarray) -
     for _ in range(4):
         code = (code << _U(16)) | words[at]
         at += 1
-    block = np.zeros((BLOCK_IDS, blocks), np.int64)
+    block = np.zeros((BLOCK_IDS, blocks), np.uint16)
     model, low, span = _Model(blocks), np.zeros(blocks, _U), np.full(blocks, _U((1 << 64) - 1), _U)
 
     def move(which, _):
@@ -192,7 +193,7 @@ class WordTokenizer:
 
     SAMPLE = "Some  words,\tapart\n by white space. "
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
@@ -244,6 +245,12 @@ class WordTokenizer:
         return self.ids[0][place], upto[words.rows]
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer with the words it knows, kept for the next task of the same worker."""
+    return WordTokenizer(definition)
+
+
 def _checks(ids: np.ndarray) -> np.ndarray:
     """A checksum for each block of ids."""
     raw = memoryview(ids.astype("<u2").tobytes())
@@ -281,7 +288,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches):
-        words, part, place = WordTokenizer(shared.value), TaskContext.get().partitionId(), 0
+        words, part, place = _tokenizer(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, sizes, ids, held = [], [], [], 0
         for batch in slices(batches):
             found, offsets = words.encode(batch.column("text"))
