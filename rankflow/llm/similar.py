@@ -1,11 +1,12 @@
 """Documents with nearly the same word runs, by T-occurrence search.
 
-Documents are sets of word shingles. Two sets with a Jaccard similarity of at
-least p % share one of their rarest 100 - p % of shingles, so each such shingle
-brings its documents to a block, led by the smallest of them. In a block, an
-inverted list for each shingle tells who has it. A search for a document merges
-its short lists, keeps whoever can still reach the overlap it needs, and looks
-those up in the long lists by binary search. Similarities are exact.
+Documents are sets of word shingles. Similar sets differ in few shingles, so if
+all sets are cut into enough parts by hash, one part is equal in both. Each
+part that several documents share brings them to a block, led by the smallest
+of them. In a block, an inverted list for each shingle tells who has it. A
+search for a document merges its short lists, keeps whoever can still reach the
+overlap it needs, and looks those up in the long lists by binary search.
+Similarities are exact, and no similar pair is missed.
 
 Equal sets are searched once. Large blocks are split into cells; whoever is not
 linked to a cell's leader is then searched for in the other cells as well.
@@ -24,12 +25,8 @@ from rankflow.llm.words import SPACED, Words, scramble, slices, whole_groups
 
 #: Shingles in the sets of one cell, about.
 CELL_SHINGLES = 2_000_000
-#: A shingle is frequent if so large a share of all documents has it. Frequent
-#: ones come last in the search order; the order does not change the result.
-FREQUENT = 1 / 2000
 #: Weighs a step of a binary search against one of merging lists.
 PROBE_COST = 0.01
-_LAST = np.uint64(1 << 63)
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,50 +46,87 @@ def needed(count, percent: int):
     return -(-count * percent // 100)
 
 
-def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Shingles of many documents, the rarest first: at most their mean number a document over FREQUENT."""
+def _signatures(values: np.ndarray, offsets: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts of each set, cut for partners whose smaller size lies in `band`, and their owners.
 
-    def count(batches):
+    Two similar sets differ in few shingles, so of one part more than that,
+    one is equal in both. Spare parts make up for empty ones; a set with more
+    empty parts than that also lists them.
+    """
+    differ = np.floor((100 - percent) / percent * (100 / percent) ** (band + 1) + 1e-6).astype(np.int64)
+    spare = differ // 50 + 4
+    parts = np.where((band >= 0) & (differ > 0), differ + 1 + spare, 0)
+    row = np.repeat(np.arange(len(band)), np.diff(offsets))
+    used = parts[row] > 0
+    row, values = row[used], values[used]
+    part = (values.astype(np.float64) * (parts[row] / 2.0**53)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (part[1:] != part[:-1]))[: len(row)])
+    content = np.add.reduceat(scramble(values), first) if len(first) else np.zeros(0, np.uint64)
+    owner, part = row[first], part[first]
+    empty = parts - np.bincount(owner, minlength=len(band))
+    for doc in np.flatnonzero(empty > spare):
+        more = np.setdiff1d(np.arange(parts[doc]), part[owner == doc])
+        owner, part = np.append(owner, np.full(len(more), doc)), np.append(part, more)
+        content = np.append(content, np.zeros(len(more), np.uint64))
+    place = part.astype(np.uint64) * np.uint64(1 << 16) + band[owner].astype(np.uint64)
+    return scramble(content + scramble(place)), owner
+
+
+def _set_hashes(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Two hashes of each whole set."""
+    sums = []
+    for salt in (1, 2):
+        upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(values * np.uint64(4) + np.uint64(salt)))])
+        sums.append((upto[offsets[1:]] - upto[offsets[:-1]]).astype(np.int64))
+    return sums
+
+
+def _describe(size: int):
+    """Each document's number of shingles, and two hashes of its set."""
+
+    def describe(batches):
         for batch in slices(batches):
-            values, counts = np.unique(shingle_sets(batch.column("text"), size)[0], return_counts=True)
-            often = counts >= max(3, int(batch.num_rows * FREQUENT))
-            yield pa.RecordBatch.from_arrays([pa.array(x[often].astype(np.int64)) for x in (values, counts)], ["h", "n"])
+            values, offsets = shingle_sets(batch.column("text"), size)
+            columns = [np.diff(offsets), *_set_hashes(values, offsets)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", "n", "set_a", "set_b"])
 
-    least = max(docs.count() * FREQUENT, 20)
-    found = docs.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    rows = found.orderBy(F.desc("n"), "h").limit(1_000_000).toArrow()
-    return rows.column("h").to_numpy()[::-1].astype(np.uint64)
+    return describe
 
 
-def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, two hashes of the set, and its rarest shingles."""
-    frequent = _frequent_shingles(docs, size)
-    place = np.argsort(frequent)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent[place], place))
+def _list_parts(size: int, percent: int):
+    """The signatures of the parts of every set, once for equal sets met together."""
 
-    def take(batches):
-        known, place = shared.value
+    def find(batches):
         for batch in slices(batches):
             values, offsets = shingle_sets(batch.column("text"), size)
-            counts = np.diff(offsets)
-            row = np.repeat(np.arange(len(counts)), counts)
-            order = values
-            if len(known) and len(values):
-                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-                order = np.where(known[at] == values, _LAST >> np.uint64(10) | place[at].astype(np.uint64), values)
-                order = np.sort((row.astype(np.uint64) << np.uint64(54)) | order) & np.uint64((1 << 54) - 1)
-            within = np.arange(len(values)) - offsets[:-1][row]
-            kept = within < (counts - needed(counts, percent) + 1)[row]
-            sums = []
-            for salt in (1, 2):
-                upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(values * np.uint64(4) + np.uint64(salt)))])
-                sums.append((upto[offsets[1:]] - upto[offsets[:-1]]).astype(np.int64))
-            ends = np.concatenate([[0], np.cumsum(np.bincount(row[kept], minlength=len(counts)))]).astype(np.int32)
-            rare = pa.ListArray.from_arrays(ends, order[kept].astype(np.int64))
-            columns = [batch.column("doc_id"), *map(pa.array, (counts, *sums)), rare]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "set_a", "set_b", "rare"])
-
-    return docs.mapInArrow(take, "doc_id long, n long, set_a long, set_b long, rare array<long>")
+            counts, (name, _) = np.diff(offsets), _set_hashes(values, offsets)
+            # A set meets larger ones in its own size band, and smaller ones in theirs.
+            own, least = (np.floor(np.log(np.maximum(n, 1)) / np.log(100 / percent)).astype(np.int64) for n in (counts, needed(counts, percent)))
+            once = np.zeros(len(counts), bool)
+            once[np.unique(name, return_index=True)[1]] = True
+            for below in range(3):
+                band = np.where(once & (own - below >= (least if below else 0)), own - below, -1)
+                part, owner = _signatures(values, offsets, band, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), pa.array(name[owner])], ["part", "name"])
+
+    return find
+
+
+def _follow_leaders(batches):
+    """In the order of part and set: the first set that has a part, and every other one."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        part, name = batch.column("part").to_numpy(), batch.column("name").to_numpy()
+        if held:
+            part, name = np.append(held[0], part), np.append(held[1], name)
+        start = np.maximum.accumulate(np.where(np.append(True, part[1:] != part[:-1]), np.arange(len(part)), 0))
+        lead = name[start]
+        other = name != lead
+        pairs = np.unique(np.stack([lead[other], name[other]]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["lead", "name"])
+        held = (part[-1:], lead[-1:])
 
 
 class Block:
@@ -201,18 +235,17 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     An empty table gives no rows.
     """
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    known = staged(_prefixes(texts, size, percent), "sets")
-    sets = known.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("rare").alias("rare")
-    )
-    listed = sets.select("doc", "n", F.explode("rare").alias("h"))
-    lists = listed.groupBy("h").agg(F.min("doc").alias("leader"), F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    members = listed.join(lists, "h").groupBy("leader", "doc").agg(F.first("n").alias("n"))
-    members = staged(members, "members")
+    known = staged(texts.mapInArrow(_describe(size), "doc_id long, n long, set_a long, set_b long"), "sets")
+    sets = known.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"))
+    parts = texts.where("doc_id is not null").mapInArrow(_list_parts(size, percent), "part long, name long")
+    pairs = parts.repartition("part").sortWithinPartitions("part", "name").mapInArrow(_follow_leaders, "lead long, name long").distinct()
+    leaders = sets.select(F.col("set_a").alias("lead"), F.col("doc").alias("leader"))
+    members = pairs.join(sets.select(F.col("set_a").alias("name"), "doc", "n"), "name").join(leaders, "lead")
+    members = staged(members.select("leader", "doc", "n"), "members")
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("n") / CELL_SHINGLES).cast("long").alias("cells"))
     placed = members.where("doc <> leader").join(blocks, "leader").withColumn("cell", F.pmod(F.xxhash64("doc"), "cells"))
-    leaders = placed.select("leader", "cell", "cells").distinct().withColumn("doc", F.col("leader"))
-    cells = staged(placed.select("leader", "cell", "cells", "doc").unionByName(leaders), "cells")
+    first = placed.select("leader", "cell", "cells").distinct().withColumn("doc", F.col("leader"))
+    cells = staged(placed.select("leader", "cell", "cells", "doc").unionByName(first), "cells")
     found = staged(_search_cells(cells.withColumn("asked", F.lit(None).cast("boolean")), texts, size, percent), "found")
     links = found.where("leader is null").select("a", "b")
     split = cells.where("cells > 1")
