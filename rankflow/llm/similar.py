@@ -166,24 +166,27 @@ class Block:
         return found[100 * overlap >= percent * (self.counts[found] + len(lists) - overlap)]
 
 
-def _links(block: Block, first: int, asked: np.ndarray | None, percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links that join all similar documents of a block, and who is not joined to the first.
+def _join(block: Block, first: int, asked: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each document of a block, named by one of them, and who is not near the first.
 
-    asked: the documents to search for; by default all that are not yet joined
-    to the leader when their turn comes. Two documents that are both joined to
-    it need no search for each other.
+    asked: the documents to search for; by default the first, and all that are
+    not near it. Two documents near the first need no search for each other.
     """
-    joined = np.zeros(len(block.counts), bool)
-    joined[first] = True
-    links = []
-    if asked is None:
-        near = block.search(first, percent)
-        joined[near] = True
-        links += [(first, other) for other in near]
-    for doc in np.flatnonzero(~joined if asked is None else asked):
+    group, apart = np.arange(len(block.counts)), np.ones(len(block.counts), bool)
+    apart[first] = False
+
+    def search(doc: int) -> np.ndarray:
         near = block.search(doc, percent)
-        links += [(doc, other) for other in near]
-    return links, ~joined
+        if len(near):
+            joined = np.unique(group[np.append(near, doc)])
+            group[np.isin(group, joined)] = joined[0]
+        return near
+
+    if asked is None:
+        apart[search(first)] = False
+    for doc in np.flatnonzero(apart if asked is None else asked):
+        search(doc)
+    return group, apart
 
 
 def _search_cells(cells: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -205,11 +208,11 @@ def _search_cells(cells: DataFrame, texts: DataFrame, size: int, percent: int) -
                 docs, leaders = rows.column("doc").to_numpy(), rows.column("leader").to_numpy()
                 asked = rows.column("asked").to_numpy(zero_copy_only=False)
                 first = int(np.argmax(docs == leaders))
-                links, apart = _links(block, first, asked.astype(bool) if asked[0] is not None else None, percent)
-                for a, b in links:
-                    out["a"].append(docs[a])
-                    out["b"].append(docs[b])
-                    out["leader"].append(None)
+                group_of, apart = _join(block, first, asked.astype(bool) if asked[0] is not None else None, percent)
+                linked = np.flatnonzero(group_of != np.arange(len(docs)))
+                out["a"] += docs[linked].tolist()
+                out["b"] += docs[group_of[linked]].tolist()
+                out["leader"] += [None] * len(linked)
                 if asked[0] is None:
                     for doc in np.flatnonzero(apart):
                         out["a"].append(docs[doc])
