@@ -139,6 +139,17 @@ def followed_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(clean.where(link_feed.is_followed()).select("src", "dst")).ranks
 
 
+def anchor_weighted_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the cleaned graph where a link with anchor text counts as two links."""
+    clean = link_feed.clean_links(load(spark, data_dir, "links")).links
+    weighted = clean.select("src", "dst", F.when(link_feed.has_anchor_text(), 2).otherwise(1).alias("weight"))
+    graph = prepare_graph(weighted, count="weight")
+    try:
+        return pagerank(graph).ranks
+    finally:
+        graph.release()
+
+
 def host_link_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.host_link_locality(link_edges(spark, data_dir), load(spark, data_dir, "url_ids"))
 
@@ -251,3 +262,13 @@ SELECT src_host AS host, sum(link_count)::BIGINT AS out_links,
        sum(CASE WHEN src_host = dst_host THEN link_count ELSE 0 END) / sum(link_count) AS internal_share
 FROM ({HOST_LINK_GRAPH_SQL}) GROUP BY src_host
 """
+
+# A link with anchor text is two edge rows; white space is that of Unicode.
+ANCHOR_WEIGHTED_RANK_SQL = rank_rule_sql(
+    r"""
+    SELECT src, dst FROM (SELECT DISTINCT link_id, src, dst, anchor FROM links WHERE src IS NOT NULL AND dst IS NOT NULL)
+    CROSS JOIN (VALUES (1), (2)) AS weight (w)
+    WHERE w = 1 OR regexp_matches(
+        anchor, '[^\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]')
+    """
+)

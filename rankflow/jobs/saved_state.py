@@ -65,6 +65,10 @@ def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_score_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.score_delta(saved(spark, data_dir))
+
+
 def contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = link_feed.clean_links(load(spark, data_dir, "links")).links.select("link_id", "src", "dst")
     return ranking.contributions(latest(spark, data_dir), edges)
@@ -177,3 +181,11 @@ FROM (SELECT src AS node FROM ({LINK_EDGES_SQL}) UNION SELECT dst FROM ({LINK_ED
 WHERE v.node NOT IN (SELECT node FROM s)
 """,
 )
+
+SNAPSHOT_SCORE_DELTA_SQL = """
+    WITH last AS (SELECT DISTINCT iteration FROM saved_state ORDER BY 1 DESC LIMIT 2),
+    new AS (SELECT node, score FROM saved_state WHERE iteration = (SELECT max(iteration) FROM last)),
+    old AS (SELECT node, score FROM saved_state WHERE iteration = (SELECT min(iteration) FROM last))
+    SELECT node, old.score AS old_score, new.score AS new_score, new.score - old.score AS score_delta
+    FROM old FULL JOIN new USING (node) WHERE (SELECT count(*) FROM last) = 2
+"""

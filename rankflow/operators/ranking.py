@@ -153,3 +153,18 @@ def final_ranks(state: DataFrame, leak_value: float | None = None) -> DataFrame:
         n, t = int(stats["n"]), float(stats["t"] or 0.0)
         leak_value = (n - t) / n if n > 0 else 0.0
     return state.select("node", (F.col("score") + F.lit(leak_value)).alias("score"))
+
+
+def score_delta(saved: DataFrame) -> DataFrame:
+    """Each node's score in the last saved iteration against the one saved before it.
+
+    Returns node, old_score, new_score and score_delta for every node of
+    either; what is missing in one is null. With fewer than two saved
+    iterations there are no rows.
+    """
+    last = [r.iteration for r in saved.select("iteration").distinct().orderBy(F.desc("iteration")).limit(2).collect()]
+    new, old = last if len(last) == 2 else (None, None)
+    score = [F.max(F.when(F.col("iteration") == F.lit(i), F.col("score"))) for i in (old, new)]
+    both = saved.where(F.col("iteration").isin(last) & F.lit(len(last) == 2)).groupBy("node")
+    found = both.agg(score[0].alias("old_score"), score[1].alias("new_score"))
+    return found.withColumn("score_delta", F.col("new_score") - F.col("old_score"))

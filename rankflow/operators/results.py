@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankflow.session import fresh_dir
+
 
 def _best_first(score: str = "score", *ties: str) -> list[Column]:
     return [F.desc(score), *[F.asc(t) for t in (ties or ("node",))]]
@@ -68,6 +70,10 @@ def rank_positions(ranks: DataFrame, num_partitions: int | None = None) -> DataF
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_rid"), 33))
     )
+    # Both uses below must see the same partitions, which a second range sort need not give.
+    path = fresh_dir(spark, "rank-order")
+    sorted_.write.parquet(path)
+    sorted_ = spark.read.schema(sorted_.schema).parquet(path)
     counts = sorted_.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     offsets = counts.select(
         "_part",

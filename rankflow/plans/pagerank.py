@@ -52,9 +52,9 @@ from rankflow.functions.ranking import (
     base_score,
     change_rate,
 )
-from rankflow.session import fresh_dir, remove_own_dir
+from rankflow.session import fresh_dir, path_exists, remove_own_dir
 
-# Out-edges per chunk: sources with more out-edge rows are split over chunks.
+# Pairs per chunk: sources with more distinct targets are split over chunks.
 HUB_EDGES = 1 << 20
 
 # Approximate bytes of one state row on the join side (id, chunk, score, overhead).
@@ -81,6 +81,7 @@ class Graph:
     hub_count: int
     source_count: int
     chunk_rows: int = 0  # extra sender rows from replicating hubs per chunk
+    id_bytes: int = 0  # of the longest text id
 
     @property
     def spark(self) -> SparkSession:
@@ -122,8 +123,8 @@ def prepare_graph(
     single pass over the graph.
 
     Plan: one shuffle collapses repeated pairs; the out-degrees are a partial
-    aggregate of the pairs; the sources with more than ``hub_edges`` out-edges
-    (at most edge rows / ``hub_edges`` of them, so the list is small by
+    aggregate of the pairs; the sources with more than ``hub_edges`` distinct
+    targets (at most pairs / ``hub_edges`` of them, so the list is small by
     construction) are broadcast to assign chunks; one more shuffle partitions
     the pairs by ``struct(src, chunk)``. The out-degree travels with the
     state, not with every edge, so no edge-sized join is needed.
@@ -139,9 +140,9 @@ def prepare_graph(
     pairs = rows.groupBy("src", "dst").agg(F.sum("m").alias("m"))
     hubs = (
         pairs.groupBy("src")
-        .agg(F.sum("m").alias("_deg"))
-        .where(F.col("_deg") > hub_edges)
-        .select("src", F.ceil(F.col("_deg") / F.lit(hub_edges)).cast("int").alias("_chunks"))
+        .agg(F.count(F.lit(1)).alias("_pairs"))
+        .where(F.col("_pairs") > hub_edges)
+        .select("src", F.ceil(F.col("_pairs") / F.lit(hub_edges)).cast("int").alias("_chunks"))
     )
     chunk = F.when(F.col("_chunks").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("_chunks")))
     # The join key is one struct column: a constant chunk on the state side
@@ -150,9 +151,10 @@ def prepare_graph(
     keyed = pairs.join(F.broadcast(hubs), "src", "left").select(
         F.struct("src", chunk.cast("int").alias("chunk")).alias("key"),
         "dst",
-        F.col("m").cast("int").alias("m"),
+        "m",
     )
-    cached = keyed.repartition(parts, "key")
+    # Sorted once, so that a sort-merge join of an iteration only sorts the state.
+    cached = keyed.repartition(parts, "key").sortWithinPartitions("key")
     if persist:
         cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
     # Chunks actually used by a source: 0..max(chunk). Derived from the cached
@@ -163,14 +165,16 @@ def prepare_graph(
     )
     if persist:
         degree = degree.persist(StorageLevel.MEMORY_AND_DISK)
+    text_ids = isinstance(degree.schema["node"].dataType, T.StringType)
     # Materialises both caches; the counts decide whether iterations split
     # hubs and how the first iteration joins.
     counts = degree.agg(
         F.count(F.lit(1)).alias("n"),
         F.count("chunks").alias("hubs"),
         F.coalesce(F.sum(F.col("chunks") - 1), F.lit(0)).alias("extra"),
+        F.coalesce(F.max(F.octet_length("node")) if text_ids else F.lit(0), F.lit(0)).alias("id_bytes"),
     ).first()
-    return Graph(cached, degree, parts, int(counts["hubs"]), int(counts["n"]), int(counts["extra"]))
+    return Graph(cached, degree, parts, int(counts["hubs"]), int(counts["n"]), int(counts["extra"]), int(counts["id_bytes"]))
 
 
 @dataclass
@@ -237,10 +241,11 @@ def _advance(
         fan = senders.selectExpr("node", "0 AS chunk", per_edge)
     fan = fan.selectExpr("named_struct('src', node, 'chunk', CAST(chunk AS INT)) AS key", "_w")
     # Senders are at most the known nodes plus one row per extra hub chunk.
-    if known_nodes is not None and 0 <= (known_nodes + graph.chunk_rows) * STATE_ROW_BYTES <= _broadcast_limit(spark):
+    if known_nodes is not None and 0 <= (known_nodes + graph.chunk_rows) * (STATE_ROW_BYTES + graph.id_bytes) <= _broadcast_limit(spark):
         fan = F.broadcast(fan)
     elif known_nodes is not None:
-        fan = fan.hint("shuffle_hash")
+        # A sort-merge join can spill, and leaves the sorted edges where they are.
+        fan = fan.hint("merge")
     none = "CAST(NULL AS DOUBLE)"
     static = ["CAST(NULL AS BIGINT) AS deg", "CAST(NULL AS INT) AS chunks"]
     shares = graph.edges.join(fan, "key").selectExpr("dst AS node", "_w * m AS share", f"{none} AS prev", *static)
@@ -355,7 +360,8 @@ def _run(
         # Nothing to iterate (the start is already at the cap): publish the start state.
         converged = False
         path = snapshot_path(state_dir, k)
-        state.select("node", "score", F.lit(NO_PREVIOUS).alias("prev_score")).write.mode("overwrite").parquet(path)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            state.select("node", "score", F.lit(NO_PREVIOUS).alias("prev_score")).write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
     published = F.col("score") if textbook else F.col("score") + F.lit(leak)
     ranks = state.select("node", published.alias("score"))
@@ -438,7 +444,7 @@ def resume_pagerank(
 def textbook_pagerank(
     edges: DataFrame | Graph,
     damping: float = DAMPING,
-    tol: float = 1e-10,
+    tol: float = 1e-8,
     max_iter: int = 2000,
     state_dir: str | None = None,
     num_partitions: int | None = None,

@@ -56,6 +56,11 @@ def is_followed():
     return ~F.arrays_overlap(rel_tokens(), F.array(*[F.lit(v) for v in UNFOLLOWED_REL]))
 
 
+def has_anchor_text():
+    """True if the anchor holds a character that is not Unicode white space."""
+    return F.coalesce(F.col("anchor").rlike(r"(?U)\S"), F.lit(False))
+
+
 def link_edges(links: DataFrame) -> DataFrame:
     """Edges (src, dst) of the cleaned feed, one per link."""
     return clean_links(links).links.select("src", "dst")

@@ -1,8 +1,8 @@
 """Text and table outputs of the ranking jobs.
 
-Text outputs are headerless, tab-separated folders written with Spark's CSV
-writer in its default save mode, so writing into an existing folder fails
-and leaves it unchanged. Doubles are written in Java's shortest round-trip
+Text outputs are headerless folders of tab-separated lines, without quotes or
+escapes, so ids stand there exactly as given. Writing into an existing folder
+fails and leaves it unchanged. Doubles are written in Java's shortest round-trip
 form, so a score read back is the same double.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankflow.session import list_dirs, path_exists
+
 RANKS_SCHEMA = T.StructType([T.StructField("node", T.LongType()), T.StructField("score", T.DoubleType())])
 TOP_SCHEMA = T.StructType(
     [
@@ -31,7 +33,8 @@ STATE_SCHEMA = T.StructType(
 
 
 def _tsv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("sep", "\t").option("header", False).csv(path)
+    line = F.concat_ws("\t", *[F.col(c).cast("string") for c in df.columns])
+    df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_ranks(ranks: DataFrame, path: str, ordered: bool = False) -> None:
@@ -41,9 +44,11 @@ def write_ranks(ranks: DataFrame, path: str, ordered: bool = False) -> None:
     _tsv(out.orderBy("node") if ordered else out, path)
 
 
-def read_rank_folder(spark: SparkSession, path: str, schema: T.StructType = RANKS_SCHEMA) -> DataFrame:
+def read_rank_folder(spark: SparkSession, path: str, schema: T.StructType | str = RANKS_SCHEMA) -> DataFrame:
     """Read a folder written by :func:`write_ranks` with typed columns."""
-    return spark.read.schema(schema).option("sep", "\t").option("mode", "FAILFAST").csv(path)
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = F.split("value", "\t")
+    return spark.read.text(path).select(*[fields[i].cast(f.dataType).alias(f.name) for i, f in enumerate(schema)])
 
 
 def write_top_k(top: DataFrame, path: str) -> None:
@@ -77,5 +82,11 @@ def snapshot_state(state: DataFrame, root: str, iteration: int) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """All saved iterations under ``root`` with the iteration column."""
-    return spark.read.schema(STATE_SCHEMA).option("basePath", root).parquet(root)
+    """All completely saved iterations under ``root`` with the iteration column.
+
+    What a stopped run left of an unfinished iteration is passed over.
+    """
+    finished = [p for p in list_dirs(spark, root) if path_exists(spark, f"{p}/_SUCCESS")]
+    if not finished:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).option("basePath", root).parquet(*finished)
