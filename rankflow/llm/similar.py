@@ -25,6 +25,8 @@ from rankflow.llm.words import SPACED, Words, scramble, slices, whole_groups
 
 #: Shingles in the sets of one cell, about.
 CELL_SHINGLES = 2_000_000
+#: Whole blocks of at most so many documents are screened by outlines before their texts are read.
+SCREENED = 500
 #: Weighs a step of a binary search against one of merging lists.
 PROBE_COST = 0.01
 
@@ -81,14 +83,66 @@ def _set_hashes(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return sums
 
 
+def _outlines(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A bitmap of each set with 2 to 4 bits a shingle: the bits at its shingles' last digits are on."""
+    sizes = 1 << np.ceil(np.log2(np.maximum(np.diff(offsets), 32) / 4)).astype(np.int64)
+    begin = np.concatenate([[0], np.cumsum(sizes)])
+    row = np.repeat(np.arange(len(sizes)), np.diff(offsets))
+    on = np.zeros(begin[-1] * 8, bool)
+    # Digits are spread first, as sets are in the order of their hashes.
+    on[begin[row] * 8 + (scramble(values) & (sizes[row] * 8 - 1).astype(np.uint64)).astype(np.int64)] = True
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(begin.astype(np.int32)), pa.py_buffer(np.packbits(on))])
+
+
+def may_be_similar(counts: np.ndarray, outlines: list[bytes], percent: int) -> np.ndarray:
+    """Whose outline allows a similar set among the others.
+
+    A bit that is on in one outline only stands for a shingle that the other
+    set lacks, so the overlap has an upper bound. The first set goes first.
+    """
+    least = min(map(len, outlines))
+    rows = np.stack([np.bitwise_or.reduce(np.frombuffer(o, np.uint8).reshape(-1, least), axis=0) for o in outlines])
+    kept = np.zeros(len(counts), bool)
+    for i in range(len(counts)):
+        if not kept[i]:
+            mine, yours = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (rows[i] & ~rows, rows & ~rows[i]))
+            overlap = np.minimum(counts[i] - mine, counts - yours)
+            near = 100 * overlap >= percent * (counts[i] + counts - overlap)
+            near[i] = False
+            kept |= near
+            kept[i] = near.any()
+    return kept
+
+
+def _screen(percent: int):
+    """Leave out members of small blocks that can have no similar set there."""
+
+    def screen(batches):
+        for group in whole_groups(batches, "block"):
+            keys = group.column("block").to_numpy()
+            edges = [0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+            counts, kept = group.column("n").to_numpy(), np.ones(len(keys), bool)
+            outlines, cells = group.column("outline").to_pylist(), group.column("cells").to_numpy()
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                if end - start <= SCREENED and cells[start] == 1:
+                    kept[start:end] = may_be_similar(counts[start:end], outlines[start:end], percent)
+            # The leader names the block and stays with whoever does.
+            leads = (group.column("leader").to_numpy() == group.column("doc").to_numpy())
+            some = np.repeat(np.maximum.reduceat(kept, edges[:-1]), np.diff(edges))
+            yield group.filter(pa.array(kept | (leads & some))).select(["leader", "cell", "cells", "doc"])
+
+    return screen
+
+
 def _describe(size: int):
-    """Each document's number of shingles, and two hashes of its set."""
+    """Each document's number of shingles, two hashes of its set, and its outline."""
 
     def describe(batches):
         for batch in slices(batches):
             values, offsets = shingle_sets(batch.column("text"), size)
             columns = [np.diff(offsets), *_set_hashes(values, offsets)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", "n", "set_a", "set_b"])
+            columns = [batch.column("doc_id"), *map(pa.array, columns), _outlines(values, offsets)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "set_a", "set_b", "outline"])
 
     return describe
 
@@ -238,7 +292,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     An empty table gives no rows.
     """
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    known = staged(texts.mapInArrow(_describe(size), "doc_id long, n long, set_a long, set_b long"), "sets")
+    known = staged(texts.mapInArrow(_describe(size), "doc_id long, n long, set_a long, set_b long, outline binary"), "sets")
     sets = known.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"))
     parts = texts.where("doc_id is not null").mapInArrow(_list_parts(size, percent), "part long, name long")
     pairs = parts.repartition("part").sortWithinPartitions("part", "name").mapInArrow(_follow_leaders, "lead long, name long").distinct()
@@ -248,7 +302,10 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("n") / CELL_SHINGLES).cast("long").alias("cells"))
     placed = members.where("doc <> leader").join(blocks, "leader").withColumn("cell", F.pmod(F.xxhash64("doc"), "cells"))
     first = placed.select("leader", "cell", "cells").distinct().withColumn("doc", F.col("leader"))
-    cells = staged(placed.select("leader", "cell", "cells", "doc").unionByName(first), "cells")
+    placed = placed.select("leader", "cell", "cells", "doc").unionByName(first)
+    outlines = known.where("n > 0").select(F.col("doc_id").alias("doc"), "n", "outline")
+    screened = placed.join(outlines, "doc").withColumn("block", F.xxhash64("leader", "cell")).repartition("block").sortWithinPartitions("block")
+    cells = staged(screened.mapInArrow(_screen(percent), "leader long, cell long, cells long, doc long"), "cells")
     found = staged(_search_cells(cells.withColumn("asked", F.lit(None).cast("boolean")), texts, size, percent), "found")
     links = found.where("leader is null").select("a", "b")
     split = cells.where("cells > 1")
