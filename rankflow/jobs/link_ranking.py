@@ -266,7 +266,7 @@ FROM ({HOST_LINK_GRAPH_SQL}) GROUP BY src_host
 # A link with anchor text is two edge rows; white space is that of Unicode.
 ANCHOR_WEIGHTED_RANK_SQL = rank_rule_sql(
     r"""
-    SELECT src, dst FROM (SELECT DISTINCT link_id, src, dst, anchor FROM links WHERE src IS NOT NULL AND dst IS NOT NULL)
+    SELECT src, dst, 1 AS m FROM (SELECT DISTINCT link_id, src, dst, anchor FROM links WHERE src IS NOT NULL AND dst IS NOT NULL)
     CROSS JOIN (VALUES (1), (2)) AS weight (w)
     WHERE w = 1 OR regexp_matches(
         anchor, '[^\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]')
