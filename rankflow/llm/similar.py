@@ -48,15 +48,16 @@ def needed(count, percent: int):
     return -(-count * percent // 100)
 
 
-def _signatures(values: np.ndarray, offsets: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def part_signatures(values: np.ndarray, offsets: np.ndarray, band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the parts of each set, cut for partners whose smaller size lies in `band`, and their owners.
 
     Two similar sets differ in few shingles, so of one part more than that,
     one is equal in both. Spare parts make up for empty ones; a set with more
-    empty parts than that also lists them.
+    empty parts than that also lists them. All sets that list an empty part
+    meet there, so the spare ones exceed the expected number by far.
     """
     differ = np.floor((100 - percent) / percent * (100 / percent) ** (band + 1) + 1e-6).astype(np.int64)
-    spare = differ // 50 + 4
+    spare = differ // 8 + 6
     parts = np.where((band >= 0) & (differ > 0), differ + 1 + spare, 0)
     row = np.repeat(np.arange(len(band)), np.diff(offsets))
     used = parts[row] > 0
@@ -160,7 +161,7 @@ def _list_parts(size: int, percent: int):
             once[np.unique(name, return_index=True)[1]] = True
             for below in range(3):
                 band = np.where(once & (own - below >= (least if below else 0)), own - below, -1)
-                part, owner = _signatures(values, offsets, band, percent)
+                part, owner = part_signatures(values, offsets, band, percent)
                 yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), pa.array(name[owner])], ["part", "name"])
 
     return find
