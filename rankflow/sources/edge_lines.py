@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankflow.functions.text import is_blank, to_long, tokens
+from rankflow.session import fresh_dir
 
 COMMENT, BLANK, EDGE, MALFORMED = "comment", "blank", "edge", "malformed"
 
@@ -130,6 +131,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     id that grows within its input split, and a table with one row per split
     (its line count) gives the split's offset within its file by a running
     sum. Every line then adds its split's offset to its position in the split.
+
+    That table is written to the scratch folder first. Its size is then known
+    when the join is planned, so it is broadcast while it fits the threshold,
+    and the text stays where it was read.
     """
     raw = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -144,6 +149,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "file_name", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
+    written = fresh_dir(spark, "line-offsets")
+    offsets.write.parquet(written)
+    offsets = spark.read.schema(offsets.schema).parquet(written)
     return raw.join(offsets, ["file_name", "_start"]).select(
         "line_id",
         "file_name",

@@ -3,6 +3,7 @@ and an iteration plan that leaves the cached edge table in place."""
 
 from rankflow.operators.results import rank_positions, top_k
 from rankflow.plans.pagerank import _advance, prepare_graph
+from rankflow.sources.edge_lines import read_lines
 from rankflow.sources.links import clean_links
 
 
@@ -95,3 +96,18 @@ def test_link_jobs_read_the_feed_once(spark):
         final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         scans = [line for line in final.splitlines() if "FileScan parquet" in line and "links.parquet" in line]
         assert len(scans) == 1, job.__name__
+
+
+def test_numbering_lines_leaves_the_text_in_place(spark, tmp_path):
+    """Text above the broadcast limit is not shuffled to meet the few line offsets."""
+    (tmp_path / "edges.txt").write_text("".join(f"{i} {i + 1}\n" for i in range(50_000)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        lines = read_lines(spark, str(tmp_path))
+        p = plan(lines)
+        assert "BroadcastHashJoin" in p
+        assert "Exchange hashpartitioning" not in p
+        assert lines.where("value <> concat(line_no - 1, ' ', line_no)").count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
