@@ -43,16 +43,18 @@ def resume_ranking(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def snapshot_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the latest state under its iteration and read it back; without saved rows, an empty iteration 0."""
     s = saved(spark, data_dir)
-    last = ranking.latest_iteration(s)
+    last = ranking.latest_iteration(s) or 0
     root = output_dir or fresh_dir(spark, "snapshots")
     state = s.where(F.col("iteration") == F.lit(last))
     return save_snapshot(state, root, last).select("node", "score", "prev_score", "iteration")
 
 
 def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advance the latest state by one iteration; without saved rows, the nodes of the graph enter at iteration 1."""
     s = saved(spark, data_dir)
-    last = ranking.latest_iteration(s)
+    last = ranking.latest_iteration(s) or 0
     state = s.where(F.col("iteration") == F.lit(last)).select("node", "score")
     graph = prepare_graph(link_edges(spark, data_dir))
     out = fresh_dir(spark, "rank-step")

@@ -52,9 +52,9 @@ def contributions(state: DataFrame, edges: DataFrame, damping: float = DAMPING)
     (link_id, src, dst, share) with share = damping * score(src) / deg(src).
     Without a ``link_id`` column in ``edges`` the output has none either.
 
-    The out-degree is an aggregate joined back on the source, so a source
-    with very many edges is split by adaptive skew handling instead of being
-    held by one window task.
+    The out-degree is an aggregate joined back on the source, with a map-side
+    step. The joins put all edges of one source into one task, which can spill
+    but is not split; the iterative loop spreads such sources over chunks.
     """
     # Counting dst (never null in an edge) makes both branches read the same
     # columns of the edge input, so an upstream de-duplication runs once.
