@@ -9,7 +9,8 @@ overlap it needs, and looks those up in the long lists by binary search.
 Similarities are exact, and no similar pair is missed.
 
 Equal sets are searched once. Large blocks are split into cells; whoever is not
-linked to a cell's leader is then searched for in the other cells as well.
+linked to a cell's leader is then searched for in the other cells as well, in
+chunks of the size of a cell, and after the outlines of both have been compared.
 """
 
 from __future__ import annotations
@@ -95,23 +96,24 @@ def _outlines(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(begin.astype(np.int32)), pa.py_buffer(np.packbits(on))])
 
 
-def may_be_similar(counts: np.ndarray, outlines: list[bytes], percent: int) -> np.ndarray:
+def may_be_similar(counts: np.ndarray, outlines: list[bytes], percent: int, asked: np.ndarray | None = None) -> np.ndarray:
     """Whose outline allows a similar set among the others.
 
     A bit that is on in one outline only stands for a shingle that the other
     set lacks, so the overlap has an upper bound. The first set goes first.
+    asked: the sets of which one must be in a pair; by default any.
     """
     least = min(map(len, outlines))
     rows = np.stack([np.bitwise_or.reduce(np.frombuffer(o, np.uint8).reshape(-1, least), axis=0) for o in outlines])
     kept = np.zeros(len(counts), bool)
-    for i in range(len(counts)):
-        if not kept[i]:
+    for i in range(len(counts)) if asked is None else np.flatnonzero(asked):
+        if asked is not None or not kept[i]:
             mine, yours = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (rows[i] & ~rows, rows & ~rows[i]))
             overlap = np.minimum(counts[i] - mine, counts - yours)
             near = 100 * overlap >= percent * (counts[i] + counts - overlap)
             near[i] = False
             kept |= near
-            kept[i] = near.any()
+            kept[i] |= near.any()
     return kept
 
 
@@ -135,6 +137,21 @@ def _screen(percent: int):
     return screen
 
 
+def _screen_asked(percent: int):
+    """Leave out whoever has no similar set among the documents it is to be compared with."""
+
+    def screen(batches):
+        for group in whole_groups(batches, "block"):
+            keys = group.column("block").to_numpy()
+            edges = [0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+            counts, asked = group.column("n").to_numpy(), group.column("asked").to_numpy(zero_copy_only=False)
+            outlines = group.column("outline").to_pylist()
+            kept = [may_be_similar(counts[a:b], outlines[a:b], percent, asked[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            yield group.filter(pa.array(np.concatenate(kept))).select(["leader", "block", "doc", "asked"]).rename_columns(["leader", "cell", "doc", "asked"])
+
+    return screen
+
+
 def _describe(size: int):
     """Each document's number of shingles, two hashes of its set, and its outline."""
 
@@ -313,10 +330,13 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     if not split.isEmpty():
         # Whoever is apart from the leader of a large block may be near a member of another cell.
         apart = found.where("leader is not null").select("leader", F.col("a").alias("doc")).distinct()
-        others = split.select("leader", "cell").distinct().join(apart, "leader")
-        asked = others.select("leader", "cell", "doc", F.lit(True).alias("asked"))
-        more = split.join(apart.select("leader").distinct(), "leader", "left_semi").select("leader", "cell", "doc", F.lit(False).alias("asked"))
-        both = asked.unionByName(more).groupBy("leader", "cell", "doc").agg(F.max("asked").alias("asked"))
+        chunks = apart.join(outlines, "doc").groupBy("leader").agg(F.ceil(F.sum("n") / CELL_SHINGLES).cast("long").alias("chunks"))
+        others = split.select("leader", "cell").distinct().join(apart, "leader").join(chunks, "leader")
+        asked = others.select("leader", "cell", F.pmod(F.xxhash64("doc"), "chunks").alias("chunk"), "doc", F.lit(True).alias("asked"))
+        more = split.join(chunks, "leader").select("leader", "cell", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "doc", F.lit(False).alias("asked"))
+        both = asked.unionByName(more).groupBy("leader", "cell", "chunk", "doc").agg(F.max("asked").alias("asked"))
+        both = both.join(outlines, "doc").withColumn("block", F.xxhash64("leader", "cell", "chunk")).repartition("block").sortWithinPartitions("block")
+        both = staged(both.mapInArrow(_screen_asked(percent), "leader long, cell long, doc long, asked boolean"), "asked")
         links = links.unionByName(_search_cells(both, texts, size, percent).select("a", "b"))
     labels = components(links)
     same = sets.select("set_a", "set_b", F.col("doc").alias("_doc"))
