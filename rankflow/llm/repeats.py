@@ -6,9 +6,9 @@ depends on the string alone, so equal strings meet under equal anchor hashes.
 
 An anchor's segment joins all strings that it stands for. Segments that equal
 an earlier one are removed whole, by their hashes. Only anchors with different
-segments (at the edges of repeated passages) need their bytes: these are put
-in suffix order, where the longest previous factor of a position follows from
-the smaller positions before and behind it.
+segments (at the edges of repeated passages) need their bytes: these are cut
+into strings of `length` bytes and sorted, so that equal ones are neighbours and
+the first of them is kept.
 """
 
 from __future__ import annotations
@@ -103,8 +103,7 @@ def _cut_segments(length: int):
 def earlier_factors(data: np.ndarray, starts: np.ndarray, doc: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """Which strings of `length` bytes, starting at `starts` in data, also start at a smaller place (doc, at).
 
-    In suffix order equal strings are neighbours. The longest previous factor
-    of a place reaches `length` exactly if one of them lies before it.
+    Strings are sorted, and equal ones by place: all but the first start earlier, too.
     """
     strings = np.lib.stride_tricks.sliding_window_view(data, length)[starts]
     suffixes = np.ascontiguousarray(strings).view(f"S{length}").ravel()
