@@ -14,9 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm import chat, copies, decontaminate, licenses, mixing, passages, quality, repeats, similar, token_files
+from rankflow.llm.collocations import collocations
+from rankflow.llm.url_filter import Rule, judge_urls
+from rankflow.llm.whitening import whiten
 from rankflow.session import fresh_dir
 from rankflow.tables import load
 
+#: What is known of some sites and sections; the longest fitting rule decides.
+URL_RULES = [
+    Rule("org", "/", allow=True),
+    Rule("example.org", "/es/", allow=False),
+    Rule("example.org", "/en/1", allow=False),
+    Rule("com", "/fr/", allow=True),
+    Rule("com", "/de/", allow=False),
+]
+
 
 def _digest_chats(batches):
     for batch in batches:
@@ -125,3 +137,27 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words and more that nearly repeat in an earlier document, and where."""
     return passages.repeated_passages(load(spark, data_dir, "documents"))
+
+
+def bound_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word pairs and triples of each language that stand together more often than apart."""
+    return collocations(load(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rules or by the template of its path."""
+    return judge_urls(load(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main components of each embedding, one row for each."""
+    found = whiten(load(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return found.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get("explained", F.col("place")).alias("explained"),
+        "identity_error",
+    )
