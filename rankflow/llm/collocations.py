@@ -29,7 +29,7 @@ from rankflow.llm.words import Words, scramble, slices
 #: One word in so many begins a chunk.
 WORDS_A_CHUNK = 16
 #: Words of chunks whose phrases are counted together before they are shuffled.
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 18
 #: Bits of the bitmap of frequent pairs (16 MB), which come in blocks of BLOCK_BITS.
 MARK_BITS, BLOCK_BITS = 27, 16
 
@@ -61,7 +61,7 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _hashed_pairs(batches):
-    for batch in slices(batches, limit=4 << 20, rows=1 << 14):
+    for batch in slices(batches):
         words = Words(batch.column("text"), _IN_WORD)
         inner = ~_pieces(words)[1:-1]
         keys, n = np.unique(_pair_keys(words.hash[:-1][inner], words.hash[1:][inner]), return_counts=True)

@@ -9,17 +9,18 @@ which the block matrix is multiplied, and that projects every row.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRow, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.llm.scratch import staged
 
-#: Rows and columns of a matrix block.
-BLOCK_ROWS, BLOCK_COLUMNS = 1024, 1024
+#: Entries of a matrix block, which is as wide as the vectors.
+BLOCK_VALUES = 1 << 17
 #: Row blocks that one task multiplies for the scatter matrix.
 BLOCKS_A_TASK = 16
 
@@ -57,11 +58,22 @@ def _numbered(table: DataFrame) -> DataFrame:
     return table.withColumn("at", part * most + place).drop("_id")
 
 
+def _packed(rows: pa.Table, mean: np.ndarray, height: int) -> pa.Table:
+    """The rows of one block, centred, as the bytes of a matrix in column order."""
+    block = np.zeros((height, len(mean)), order="F")
+    values = rows.column("x").combine_chunks().flatten().to_numpy()
+    block[rows.column("at").to_numpy() % height] = values.reshape(-1, len(mean)) - mean
+    return pa.Table.from_pylist([{"block": rows.column("at")[0].as_py() // height, "data": block.tobytes(order="F")}])
+
+
 def _blocks(rows: DataFrame, mean: np.ndarray) -> BlockMatrix:
     """The centred vectors, at the row numbers `at`."""
-    means = F.array(*[F.lit(float(m)) for m in mean])
-    centred = rows.select("at", array_to_vector(F.zip_with("x", means, lambda x, m: x - m)).alias("row"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "row")).toBlockMatrix(BLOCK_ROWS, BLOCK_COLUMNS)
+    width = len(mean)
+    height = max(1, BLOCK_VALUES // width)
+    groups = rows.select("at", "x").groupBy(F.expr(f"at div {height}"))
+    packed = groups.applyInArrow(lambda table: _packed(table, mean, height), "block long, data binary")
+    blocks = packed.rdd.map(lambda r: ((r.block, 0), DenseMatrix(height, width, np.frombuffer(r.data))))
+    return BlockMatrix(blocks, height, width)
 
 
 def _scatter(matrix: BlockMatrix) -> np.ndarray:
@@ -72,7 +84,7 @@ def _scatter(matrix: BlockMatrix) -> np.ndarray:
     splits = matrix.numRowBlocks // BLOCKS_A_TASK + 1
     other = matrix._java_matrix_wrapper._java_model
     product = matrix.transpose()._java_matrix_wrapper.call("multiply", other, splits)
-    return BlockMatrix(product, BLOCK_COLUMNS, BLOCK_COLUMNS).toLocalMatrix().toArray()
+    return BlockMatrix(product, matrix.colsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
 
 
 def _components(variance: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,8 +127,8 @@ def whiten(vectors: DataFrame, column: str = "embedding", components: int = 4, s
         values, axes = _components(variance, components)
         scale = np.trace(variance)
     if len(values):
-        turn = [IndexedRow(i, row) for i, row in enumerate(axes / np.sqrt(values))]
-        turn = IndexedRowMatrix(spark.sparkContext.parallelize(turn, 1)).toBlockMatrix(BLOCK_COLUMNS, BLOCK_COLUMNS)
+        turn = DenseMatrix(len(sums), len(values), (axes / np.sqrt(values)).ravel(order="F"))
+        turn = BlockMatrix(spark.sparkContext.parallelize([((0, 0), turn)], 1), len(sums), len(values))
         product = _blocks(rows, mean).multiply(turn).toIndexedRowMatrix()
         projected = callMLlibFunc("getIndexedRows", product._java_matrix_wrapper._java_model)
         projected = projected.select(F.col("index").alias("at"), vector_to_array("vector").alias("whitened"))
