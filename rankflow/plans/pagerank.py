@@ -213,6 +213,29 @@ def _double(x: float) -> str:
     return f"CAST('{float(x)!r}' AS DOUBLE)"
 
 
+def along_edges(graph: Graph, senders: DataFrame, known_nodes: int | None) -> DataFrame:
+    """Carry a value from each sender to all it links to: (node, value, m).
+
+    senders: node, chunks (as in ``graph.degree``) and value. ``known_nodes``
+    bounds their number: senders are broadcast while that many fit the
+    broadcast threshold, and otherwise shuffled to the pairs' partitioning.
+    The pairs never move. ``m`` is the number of edges between the two nodes.
+    """
+    if graph.hub_count:
+        fan = senders.selectExpr("node", "explode(sequence(0, coalesce(chunks, 1) - 1)) AS chunk", "value")
+    else:
+        fan = senders.selectExpr("node", "0 AS chunk", "value")
+    fan = fan.selectExpr("named_struct('src', node, 'chunk', CAST(chunk AS INT)) AS key", "value")
+    # Senders are at most the known nodes plus one row per extra hub chunk.
+    row_bytes = STATE_ROW_BYTES + graph.id_bytes
+    if known_nodes is not None and 0 <= (known_nodes + graph.chunk_rows) * row_bytes <= _broadcast_limit(graph.spark):
+        fan = F.broadcast(fan)
+    elif known_nodes is not None:
+        # A sort-merge join can spill, and leaves the sorted edges where they are.
+        fan = fan.hint("merge")
+    return graph.edges.join(fan, "key").selectExpr("dst AS node", "value", "m")
+
+
 def _advance(
     graph: Graph,
     state: DataFrame,
@@ -230,25 +253,13 @@ def _advance(
     planning cost to a few calls into the JVM. Sinks are the rows with a null
     out-degree.
     """
-    spark = graph.spark
     if "deg" not in state.columns:
         state = state.select("node", "score").join(graph.degree, "node", "left")
     senders = state.where(F.col("deg").isNotNull())
-    per_edge = f"(score * {_double(damping)}) / deg AS _w"
-    if graph.hub_count:
-        fan = senders.selectExpr("node", "explode(sequence(0, coalesce(chunks, 1) - 1)) AS chunk", per_edge)
-    else:
-        fan = senders.selectExpr("node", "0 AS chunk", per_edge)
-    fan = fan.selectExpr("named_struct('src', node, 'chunk', CAST(chunk AS INT)) AS key", "_w")
-    # Senders are at most the known nodes plus one row per extra hub chunk.
-    if known_nodes is not None and 0 <= (known_nodes + graph.chunk_rows) * (STATE_ROW_BYTES + graph.id_bytes) <= _broadcast_limit(spark):
-        fan = F.broadcast(fan)
-    elif known_nodes is not None:
-        # A sort-merge join can spill, and leaves the sorted edges where they are.
-        fan = fan.hint("merge")
+    sent = along_edges(graph, senders.selectExpr("node", "chunks", f"(score * {_double(damping)}) / deg AS value"), known_nodes)
     none = "CAST(NULL AS DOUBLE)"
     static = ["CAST(NULL AS BIGINT) AS deg", "CAST(NULL AS INT) AS chunks"]
-    shares = graph.edges.join(fan, "key").selectExpr("dst AS node", "_w * m AS share", f"{none} AS prev", *static)
+    shares = sent.selectExpr("node", "value * m AS share", f"{none} AS prev", *static)
     parts = [shares, state.selectExpr("node", f"{none} AS share", "score AS prev", "deg", "chunks")]
     if add_vertices:
         parts.append(graph.vertices().selectExpr("node", f"{none} AS share", f"{none} AS prev", "deg", "chunks"))
