@@ -15,6 +15,9 @@ DAMPING = 0.9
 TOLERANCE = 0.01
 MAX_ITERATIONS = 200
 
+# Edges per chunk: sources with more are split over chunks.
+HUB_EDGES = 1 << 20
+
 
 def base_score(damping: float) -> float:
     """The teleport term ``1 - damping``, computed in decimal so 0.9 gives exactly 0.1."""

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankflow.jobs.link_graph import CLEAN_LINK_ROWS_SQL, HOST_KEYS_SQL, HOST_LINK_GRAPH_SQL, LINK_EDGES_SQL, link_edges
+from rankflow.jobs.link_graph import (
+    CLEAN_LINK_ROWS_SQL,
+    HOST_KEYS_SQL,
+    HOST_LINK_GRAPH_SQL,
+    LINK_EDGES_SQL,
+    URL_ALIASES_SQL,
+    link_edges,
+)
 from rankflow.jobs.sql import TRACE_SELECT, rank_rule_sql, textbook_rule_sql
-from rankflow.operators import results, urls
+from rankflow.operators import backlinks, graph as structure, results, urls
+from rankflow.plans.click_depth import click_depth as depths_from
 from rankflow.plans.pagerank import RankResult, pagerank, prepare_graph, textbook_pagerank
+from rankflow.plans.personalized import personalized_rank as rank_from
 from rankflow.session import fresh_dir
 from rankflow.sources import links as link_feed
 from rankflow.sources.writers import read_rank_folder, read_top_file, write_ranks as write_rank_lines
@@ -176,6 +185,47 @@ def rank_links(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return read_rank_folder(spark, f"{out}/all")
 
 
+def personalized_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores for a surfer who always restarts at one of the ten most linked-to pages."""
+    edges = link_edges(spark, data_dir)
+    return rank_from(edges, structure.top_in_degree(edges, k=10))
+
+
+def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many links lead from the most linked-to page to each page; null if none do."""
+    edges = link_edges(spark, data_dir)
+    return depths_from(edges, structure.top_in_degree(edges, k=1))
+
+
+def backlink_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each linked page's score, how much points to it, and the anchor text used most."""
+    clean = link_feed.clean_links(load(spark, data_dir, "links")).links
+    return backlinks.backlink_report(clean, load(spark, data_dir, "url_ids"), link_rank(spark, data_dir))
+
+
+def merged_page_rank(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank pages by the joint links of all node ids that are spellings of one address.
+
+    The smallest of these ids stands for the page. Writes under ``output_dir``:
+    ``pages/`` (node and page, for ids with other spellings), ``state/``,
+    ``all/`` (node TAB score) and ``top10/`` (position TAB node TAB score).
+    Returns the scores read back from ``all/``.
+    """
+    out = output_dir or fresh_dir(spark, "merged-page-ranks")
+    aliases = urls.url_aliases(load(spark, data_dir, "url_ids"))
+    pages = aliases.select(F.explode("node_ids").alias("node"), F.array_min("node_ids").alias("page"))
+    pages.write.mode("errorifexists").parquet(f"{out}/pages")
+    merged = structure.merge_nodes(link_edges(spark, data_dir), spark.read.schema(pages.schema).parquet(f"{out}/pages"))
+    graph = prepare_graph(merged, count="edge_count")
+    try:
+        result = pagerank(graph, state_dir=f"{out}/state")
+    finally:
+        graph.release()
+    write_rank_lines(result.ranks, f"{out}/all")
+    write_top_file(results.top_k(result.ranks, k=10), f"{out}/top10")
+    return read_rank_folder(spark, f"{out}/all")
+
+
 # DuckDB statements of the results above, over the tables as views.
 
 _LINK_PAIRS = f"SELECT src, dst, 1 AS m FROM ({LINK_EDGES_SQL})"
@@ -263,7 +313,10 @@ SELECT src_host AS host, sum(link_count)::BIGINT AS out_links,
 FROM ({HOST_LINK_GRAPH_SQL}) GROUP BY src_host
 """
 
-# A link with anchor text is two edge rows; white space is that of Unicode.
+# A character with the Unicode property White_Space.
+UNICODE_SPACE = r"[\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# A link with anchor text is two edge rows.
 ANCHOR_WEIGHTED_RANK_SQL = rank_rule_sql(
     r"""
     SELECT src, dst, 1 AS m FROM (SELECT DISTINCT link_id, src, dst, anchor FROM links WHERE src IS NOT NULL AND dst IS NOT NULL)
@@ -272,3 +325,28 @@ ANCHOR_WEIGHTED_RANK_SQL = rank_rule_sql(
         anchor, '[^\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]')
     """
 )
+
+MERGED_PAGE_RANK_SQL = rank_rule_sql(
+    f"""
+    SELECT coalesce(s.page, e.src) AS src, coalesce(d.page, e.dst) AS dst, 1 AS m
+    FROM ({LINK_EDGES_SQL}) e
+    LEFT JOIN (SELECT unnest(node_ids) AS node, list_min(node_ids) AS page FROM ({URL_ALIASES_SQL})) s ON s.node = e.src
+    LEFT JOIN (SELECT unnest(node_ids) AS node, list_min(node_ids) AS page FROM ({URL_ALIASES_SQL})) d ON d.node = e.dst
+    """
+)
+
+BACKLINK_REPORT_SQL = rf"""
+WITH link AS (SELECT DISTINCT link_id, src, dst, anchor FROM links WHERE src IS NOT NULL AND dst IS NOT NULL),
+host AS ({HOST_KEYS_SQL}),
+said AS (
+    SELECT dst, lower(regexp_replace(anchor, '^{UNICODE_SPACE}+|{UNICODE_SPACE}+$', '', 'g')) AS words FROM link
+),
+counts AS (SELECT dst, words, count(*) AS n FROM said WHERE words <> '' GROUP BY dst, words),
+best AS (SELECT dst, words FROM counts QUALIFY row_number() OVER (PARTITION BY dst ORDER BY n DESC, words) = 1)
+SELECT l.dst AS node, any_value(u.url) AS url, any_value(r.score) AS score, count(*)::BIGINT AS in_links,
+       count(DISTINCT l.src)::BIGINT AS linking_pages, count(DISTINCT h.host)::BIGINT AS linking_hosts,
+       any_value(b.words) AS top_anchor
+FROM link l LEFT JOIN host h ON h.node = l.src LEFT JOIN url_ids u ON u.node_id = l.dst
+LEFT JOIN ({LINK_RANK_SQL}) r ON r.node = l.dst LEFT JOIN best b ON b.dst = l.dst
+GROUP BY l.dst
+"""

@@ -141,3 +141,17 @@ def heavy_in_degree(edges: DataFrame, share: float = 0.01) -> DataFrame:
     # The edge total is one number, the sum of the counts, applied as a literal.
     total = counts.agg(F.sum("in_degree_estimate")).first()[0] or 0
     return counts.where(F.col("in_degree_estimate") >= F.lit(share * total))
+
+
+def merge_nodes(edges: DataFrame, classes: DataFrame) -> DataFrame:
+    """Replace nodes by what stands for them: (src, dst, edge_count).
+
+    classes: node and page, at most one row a node; other nodes stand for
+    themselves. All edge rows count, also those that become self-loops.
+    Repeated edges are counted first, so each pair is looked up once.
+    """
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("edge_count"))
+    for end in ("src", "dst"):
+        pages = classes.select(F.col("node").alias(end), F.col("page").alias(f"_{end}"))
+        pairs = pairs.join(pages, end, "left").withColumn(end, F.coalesce(f"_{end}", end))
+    return pairs.groupBy("src", "dst").agg(F.sum("edge_count").alias("edge_count"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.ranking import DAMPING, NO_PREVIOUS, base_score, change_rate, leak
+from rankflow.functions.ranking import DAMPING, HUB_EDGES, NO_PREVIOUS, base_score, change_rate, leak
 
 
 def latest_iteration(saved: DataFrame) -> int | None:
@@ -47,29 +47,35 @@ def init_state(edges: DataFrame, initial: float = 1.0) -> DataFrame:
     )
 
 
-def contributions(state: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
+def contributions(
+    state: DataFrame, edges: DataFrame, damping: float = DAMPING, hub_edges: int = HUB_EDGES
+) -> DataFrame:
     """Share carried by each edge row whose source has a value:
     (link_id, src, dst, share) with share = damping * score(src) / deg(src).
     Without a ``link_id`` column in ``edges`` the output has none either.
 
-    The out-degree is an aggregate joined back on the source, with a map-side
-    step. The joins put all edges of one source into one task, which can spill
-    but is not split; the iterative loop spreads such sources over chunks.
+    Each source's share is worked out once and then joined to its edges. A
+    source with more than ``hub_edges`` edges is spread over several chunks, so
+    that no task holds all its edges. The list of such sources has at most
+    edges / ``hub_edges`` rows and is broadcast.
     """
-    # Counting dst (never null in an edge) makes both branches read the same
+    # Counting dst (never null in an edge) makes all branches read the same
     # columns of the edge input, so an upstream de-duplication runs once.
     deg = edges.groupBy("src").agg(F.count("dst").alias("_deg"))
     scores = state.select(F.col("node").alias("src"), F.col("score").alias("_score"))
+    shares = deg.join(scores, "src").select(
+        "src",
+        ((F.col("_score") * F.lit(damping)) / F.col("_deg")).alias("share"),
+        F.ceil(F.col("_deg") / F.lit(hub_edges)).cast("int").alias("_chunks"),
+    )
     ids = ["link_id"] if "link_id" in edges.columns else []
-    return (
-        edges.join(deg, "src")
-        .join(scores, "src")
-        .select(
-            *ids,
-            "src",
-            "dst",
-            ((F.col("_score") * F.lit(damping)) / F.col("_deg")).alias("share"),
-        )
+    hubs = deg.where(F.col("_deg") > hub_edges).select("src", F.ceil(F.col("_deg") / F.lit(hub_edges)).alias("_spread"))
+    chunk = F.coalesce(F.pmod(F.xxhash64(*ids, "dst"), F.col("_spread")), F.lit(0)).cast("int")
+    # One struct column, so that the edges are spread by source and chunk together.
+    keyed = edges.join(F.broadcast(hubs), "src", "left").select(*ids, "dst", F.struct("src", chunk.alias("chunk")).alias("_key"))
+    spread = shares.select("src", "share", F.explode(F.expr("sequence(0, _chunks - 1)")).alias("chunk"))
+    return keyed.join(spread.select(F.struct("src", "chunk").alias("_key"), "share"), "_key").select(
+        *ids, F.col("_key.src").alias("src"), "dst", "share"
     )
 
 

@@ -46,6 +46,7 @@ from pyspark.sql import types as T
 
 from rankflow.functions.ranking import (
     DAMPING,
+    HUB_EDGES,
     MAX_ITERATIONS,
     NO_PREVIOUS,
     TOLERANCE,
@@ -54,9 +55,6 @@ from rankflow.functions.ranking import (
 )
 from rankflow.session import fresh_dir, path_exists, remove_own_dir
 
-# Pairs per chunk: sources with more distinct targets are split over chunks.
-HUB_EDGES = 1 << 20
-
 # Approximate bytes of one state row on the join side (id, chunk, score, overhead).
 STATE_ROW_BYTES = 48
 

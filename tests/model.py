@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 
 
@@ -49,3 +51,32 @@ def textbook(edges, damping=0.9):
     a = np.eye(n) - damping * m
     p = np.linalg.solve(a, np.full(n, 1 - damping))
     return dict(zip(nodes.tolist(), p.tolist()))
+
+
+def depths(edges, starts):
+    """{node: links from the nearest start, or None}, by a search one node at a time."""
+    targets = {}
+    for src, dst in edges:
+        targets.setdefault(src, []).append(dst)
+    found, queue = dict.fromkeys(starts, 0), deque(starts)
+    while queue:
+        node = queue.popleft()
+        for dst in targets.get(node, []):
+            if dst not in found:
+                found[dst] = found[node] + 1
+                queue.append(dst)
+    return {node: found.get(node) for edge in edges for node in edge}
+
+
+def exact_from_seeds(edges, seeds, damping=0.9):
+    """The fixed point as stated: sinks return their score to the seeds, which also get all restarts."""
+    nodes = sorted({node for edge in edges for node in edge})
+    at = {node: i for i, node in enumerate(nodes)}
+    n, moves = len(nodes), np.zeros((len(nodes), len(nodes)))
+    for src, dst in edges:
+        moves[at[dst], at[src]] += 1
+    start = np.zeros(n)
+    start[[at[s] for s in seeds]] = 1 / len(seeds)
+    sink = moves.sum(0) == 0
+    moves = moves / np.where(sink, 1, moves.sum(0)) + np.outer(start, sink)
+    return dict(zip(nodes, np.linalg.solve(np.eye(n) - damping * moves, (1 - damping) * n * start)))

@@ -9,6 +9,9 @@ from rankflow.jobs import link_graph, link_ranking
 from rankflow.plans.pagerank import resume_pagerank
 from rankflow.sources.writers import read_rank_folder, read_snapshots, read_top_file
 
+from model import depths, exact_from_seeds
+from oracle import duck
+
 
 def data(size):
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
@@ -39,3 +42,15 @@ def test_rank_links_saves_every_iteration_and_resumes(spark, tmp_path):
     assert resumed.iterations == outcome.iterations
     assert {r.node: r.score for r in resumed.ranks.collect()} == pytest.approx(ranks, abs=1e-12)
     assert read_rank_folder(spark, os.path.join(out, "all")).count() == len(ranks)
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_paths_on_real_links(spark, data_dir, size):
+    """Depths and personalized scores of the cleaned links, against plain Python and a dense solution."""
+    folder = os.path.join(data_dir, size)
+    edges = duck(folder).execute(f"SELECT src, dst FROM ({link_graph.LINK_EDGES_SQL})").fetchall()
+    top = [r.node for r in link_graph.top_in_degree(spark, folder).collect()]
+    assert dict(map(tuple, link_ranking.click_depth(spark, folder).collect())) == depths(edges, top[:1])
+    found, want = dict(map(tuple, link_ranking.personalized_rank(spark, folder).collect())), exact_from_seeds(edges, top)
+    assert found.keys() == want.keys()
+    assert all(found[n] == pytest.approx(s, rel=1e-4, abs=1e-12) for n, s in want.items())

@@ -1,15 +1,15 @@
 """Searches and rankings from given pages, against plain Python and a dense solution."""
 
 import random
-from collections import deque
 
-import numpy as np
 import pytest
 
 from rankflow.plans.click_depth import click_depth
 from rankflow.plans.pagerank import prepare_graph
 from rankflow.plans.personalized import personalized_rank
 
+from model import depths, exact_from_seeds
+
 EDGES = "src long, dst long"
 
 
@@ -22,31 +22,6 @@ def edges():
     return out + out[:30]
 
 
-def depths(edges, starts):
-    found, queue = dict.fromkeys(starts, 0), deque(starts)
-    while queue:
-        node = queue.popleft()
-        for src, dst in edges:
-            if src == node and dst not in found:
-                found[dst] = found[node] + 1
-                queue.append(dst)
-    return {node: found.get(node) for edge in edges for node in edge}
-
-
-def exact(edges, seeds, damping=0.9):
-    """The fixed point as stated: sinks return their score to the seeds, which also get all restarts."""
-    nodes = sorted({node for edge in edges for node in edge})
-    at = {node: i for i, node in enumerate(nodes)}
-    n, moves = len(nodes), np.zeros((len(nodes), len(nodes)))
-    for src, dst in edges:
-        moves[at[dst], at[src]] += 1
-    start = np.zeros(n)
-    start[[at[s] for s in seeds]] = 1 / len(seeds)
-    sink = moves.sum(0) == 0
-    moves = moves / np.where(sink, 1, moves.sum(0)) + np.outer(start, sink)
-    return dict(zip(nodes, np.linalg.solve(np.eye(n) - damping * moves, (1 - damping) * n * start)))
-
-
 @pytest.mark.parametrize("starts", [[0], [101, 300], [999]])
 def test_click_depth(spark, edges, starts):
     graph = spark.createDataFrame(edges, EDGES).repartition(3)
@@ -69,7 +44,7 @@ def test_click_depth_through_a_split_hub(spark, edges):
 @pytest.mark.parametrize("seeds", [[0], [3, 100, 301]])
 def test_personalized_rank(spark, edges, seeds):
     found = personalized_rank(spark.createDataFrame(edges, EDGES), spark.createDataFrame([(s,) for s in seeds], "node long"))
-    found, want = dict(map(tuple, found.collect())), exact(edges, seeds)
+    found, want = dict(map(tuple, found.collect())), exact_from_seeds(edges, seeds)
     assert found.keys() == want.keys()
     assert sum(found.values()) == pytest.approx(len(want))
     for node, score in want.items():

@@ -1,6 +1,9 @@
 """Physical plans: no Python evaluation, distributed top-k, pruned scans,
 and an iteration plan that leaves the cached edge table in place."""
 
+from pyspark.sql import functions as F
+
+from rankflow.operators.ranking import contributions
 from rankflow.operators.results import rank_positions, top_k
 from rankflow.plans.pagerank import _advance, prepare_graph
 from rankflow.sources.edge_lines import read_lines
@@ -111,3 +114,22 @@ def test_numbering_lines_leaves_the_text_in_place(spark, tmp_path):
         assert lines.where("value <> concat(line_no - 1, ' ', line_no)").count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_contributions_of_a_dominant_source_spread_over_tasks(spark):
+    """Nine of ten edges leave node 0; the shares are those worked out by hand."""
+    rows = [(i, 0, i % 700) for i in range(9000)] + [(9000 + i, 1 + i % 100, 0) for i in range(1000)]
+    edges = spark.createDataFrame(rows, "link_id long, src long, dst long")
+    state = spark.createDataFrame([(i, 2.0) for i in range(51)], "node long, score double")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = contributions(state, edges, damping=0.5, hub_edges=500)
+        tasks = found.where("src = 0").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 4 and max(r["count"] for r in tasks) < 5000
+        shares = {r.link_id: (r.src, r.dst, r.share) for r in found.collect()}
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    assert shares == {i: (s, d, 1.0 / 9000 if s == 0 else 0.1) for i, s, d in rows if s <= 50}
