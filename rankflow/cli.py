@@ -2,9 +2,11 @@
 
     spark-submit rankflow/cli.py INPUT OUTPUT [--text-ids] [--pad]
         [--damping 0.9] [--tol 0.01] [--max-iter 200]
+        [--resume]
 
 Writes OUTPUT/all (node TAB score, ordered by node), OUTPUT/top10,
 OUTPUT/rejects, OUTPUT/trace and OUTPUT/state; an existing OUTPUT is refused.
+With --resume, a run that was stopped goes on in its own OUTPUT.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--damping", type=float, default=0.9)
     parser.add_argument("--tol", type=float, default=0.01)
     parser.add_argument("--max-iter", type=int, default=200)
+    parser.add_argument("--resume", action="store_true", help="let a stopped run finish in its output folder")
     args = parser.parse_args(argv)
 
     from rankflow.jobs.edge_files import run_job
@@ -35,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         args.output,
         id_type="string" if args.text_ids else "long",
         pad=args.pad,
+        resume=args.resume,
         damping=args.damping,
         tol=args.tol,
         max_iter=args.max_iter,

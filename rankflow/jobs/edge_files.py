@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.functions.ranking import MAX_ITERATIONS, TOLERANCE
 from rankflow.operators import ranking, results
-from rankflow.plans.pagerank import RankResult, pagerank
-from rankflow.session import fresh_dir, path_exists
+from rankflow.plans.pagerank import RankResult, pagerank, resume_pagerank, trace_table
+from rankflow.session import fresh_dir, path_exists, publish
 from rankflow.sources import edge_lines
 from rankflow.sources.rank_lines import parse_rank_lines
-from rankflow.sources.writers import read_rank_folder, read_top_file, write_ranks, write_top_k
+from rankflow.sources.writers import read_rank_folder, read_snapshots, read_top_file, write_ranks, write_top_k
 from rankflow.jobs.sql import TRACE_SELECT, WS_CHARS, rank_rule_sql
 from rankflow.tables import load
 
@@ -52,6 +53,7 @@ def run_edge_file_job(
     output_dir: str,
     id_type: str = "long",
     pad: bool = False,
+    pause_after: int | None = None,
     **options,
 ) -> RankResult:
     """Edge-list lines in; ``all/``, ``top10/``, ``rejects/``, ``trace/`` out.
@@ -63,10 +65,40 @@ def run_edge_file_job(
     number. Scores are written as ``node TAB score`` lines ordered by node, and
     the top ten as one ordered file. An existing output folder is refused
     before any work starts.
+
+    ``pause_after`` ends the run after so many iterations, without results if
+    the scores have not settled. Such a run, and one that was stopped, goes on
+    with :func:`continue_edge_file_job`.
     """
     if path_exists(spark, output_dir):
         raise FileExistsError(f"output folder exists: {output_dir}")
-    kind = F.col("kind")
+    return _rank_into(spark, input_lines, output_dir, id_type, pad, pause_after, **options)
+
+
+def continue_edge_file_job(
+    spark: SparkSession,
+    input_lines: DataFrame,
+    output_dir: str,
+    id_type: str = "long",
+    pad: bool = False,
+    pause_after: int | None = None,
+    **options,
+) -> RankResult:
+    """Let a paused or stopped :func:`run_edge_file_job` finish, with the same arguments.
+
+    It goes on from the last completely saved iteration. Tables that are
+    complete are kept, and what was only partly written is written again. The
+    results are those of a run that was never stopped. A folder with complete
+    results is refused and stays as it is.
+    """
+    if path_exists(spark, f"{output_dir}/trace"):
+        raise FileExistsError(f"results are complete: {output_dir}")
+    return _rank_into(spark, input_lines, output_dir, id_type, pad, pause_after, **options)
+
+
+def _stage_lines(input_lines: DataFrame, output_dir: str, id_type: str) -> DataFrame:
+    """The edge and malformed lines, parsed once."""
+    spark, kind = input_lines.sparkSession, F.col("kind")
     classified = edge_lines.classify_lines(input_lines, id_type)
     kept = classified.where(kind.isin(edge_lines.EDGE, edge_lines.MALFORMED)).select(
         "line_id",
@@ -78,26 +110,76 @@ def run_edge_file_job(
         "reason",
         "kind",
     )
-    kept.write.mode("errorifexists").partitionBy("kind").parquet(f"{output_dir}/lines")
+    if not path_exists(spark, f"{output_dir}/lines"):
+        publish(spark, kept.write.partitionBy("kind").parquet, f"{output_dir}/lines")
     # The schema is known, so an input without edges or rejects reads back empty.
-    staged = spark.read.schema(kept.schema).parquet(f"{output_dir}/lines")
-    staged.where(kind == edge_lines.MALFORMED).select(
-        "line_id", "file_name", "line_no", "value", "reason"
-    ).write.mode("errorifexists").parquet(f"{output_dir}/rejects")
-    edges = staged.where(kind == edge_lines.EDGE).select("src", "dst")
-    result = pagerank(edges, state_dir=f"{output_dir}/state", **options)
-    write_ranks(result.ranks, f"{output_dir}/all", ordered=True)
-    write_top_k(results.top_k(result.ranks, k=10, pad=pad), f"{output_dir}/top10")
-    result.trace.coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/trace")
+    return spark.read.schema(kept.schema).parquet(f"{output_dir}/lines")
+
+
+def _rank_into(
+    spark: SparkSession,
+    input_lines: DataFrame,
+    output_dir: str,
+    id_type: str,
+    pad: bool,
+    pause_after: int | None,
+    tol: float = TOLERANCE,
+    max_iter: int = MAX_ITERATIONS,
+    **options,
+) -> RankResult:
+    """Write what the output folder lacks, in order; ``trace/`` comes last."""
+
+    def write(name: str, writer) -> None:
+        if not path_exists(spark, f"{output_dir}/{name}"):
+            publish(spark, writer, f"{output_dir}/{name}")
+
+    staged = _stage_lines(input_lines, output_dir, id_type)
+    rejects = staged.where(F.col("kind") == edge_lines.MALFORMED)
+    write("rejects", rejects.select("line_id", "file_name", "line_no", "value", "reason").write.parquet)
+    edges = staged.where(F.col("kind") == edge_lines.EDGE).select("src", "dst")
+
+    state_dir = f"{output_dir}/state"
+    saved = read_snapshots(spark, state_dir, id_type)
+    before = saved_trace(saved)
+    done = before[-1]["iteration"] if before else 0
+    settled = bool(before) and before[-1]["max_change_rate"] < tol
+    last = done if settled else max_iter if pause_after is None else min(max_iter, done + pause_after)
+    if before:
+        result = resume_pagerank(edges, saved, tol=tol, max_iter=last, state_dir=state_dir, **options)
+    else:
+        result = pagerank(edges, tol=tol, max_iter=last, state_dir=state_dir, **options)
+    result.converged |= settled
+    result.trace_rows = before + result.trace_rows
+    result.trace = trace_table(spark, result.trace_rows)
+    if result.converged or result.iterations >= max_iter:
+        write("all", lambda path: write_ranks(result.ranks, path, ordered=True))
+        write("top10", lambda path: write_top_k(results.top_k(result.ranks, k=10, pad=pad), path))
+        write("trace", result.trace.coalesce(1).write.parquet)
     return result
 
 
+def saved_trace(saved: DataFrame) -> list[dict]:
+    """The trace of the iterations 1, 2, ... that are all saved; at most one row an iteration."""
+    stats = ranking.rank_stats(saved).orderBy("iteration").collect()
+    return [
+        r.asDict() | {"leak": (r.node_count - r.total_score) / r.node_count if r.node_count else 0.0} for r in stats
+    ]
+
+
 def run_job(
-    spark: SparkSession, input_path: str, output_path: str, id_type: str = "long", pad: bool = False, **options
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    id_type: str = "long",
+    pad: bool = False,
+    resume: bool = False,
+    **options,
 ) -> RankResult:
     """Edge-list text files (folders, globs, compressed files) in; ranked
-    outputs under ``output_path`` as in :func:`run_edge_file_job`."""
-    return run_edge_file_job(spark, edge_lines.read_lines(spark, input_path), output_path, id_type, pad, **options)
+    outputs under ``output_path`` as in :func:`run_edge_file_job`, or with
+    ``resume`` as in :func:`continue_edge_file_job`."""
+    job = continue_edge_file_job if resume else run_edge_file_job
+    return job(spark, edge_lines.read_lines(spark, input_path), output_path, id_type, pad, **options)
 
 
 def rank_edge_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

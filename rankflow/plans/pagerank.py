@@ -194,6 +194,11 @@ class RankResult:
         return self.ranks.sparkSession.read.parquet(path).select("node", "score", "prev_score")
 
 
+def trace_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """One row per iteration, as in ``RankResult.trace``."""
+    return spark.createDataFrame([tuple(r[f.name] for f in TRACE_SCHEMA) for r in rows], TRACE_SCHEMA)
+
+
 def snapshot_path(state_dir: str, iteration: int) -> str:
     return f"{state_dir.rstrip('/')}/iteration={iteration}"
 
@@ -374,10 +379,9 @@ def _run(
         state = spark.read.parquet(path)
     published = F.col("score") if textbook else F.col("score") + F.lit(leak)
     ranks = state.select("node", published.alias("score"))
-    trace_df = spark.createDataFrame([tuple(r[f.name] for f in TRACE_SCHEMA) for r in trace], TRACE_SCHEMA)
     return RankResult(
         ranks=ranks,
-        trace=trace_df,
+        trace=trace_table(spark, trace),
         iterations=k,
         converged=converged,
         node_count=int(nodes or 0),

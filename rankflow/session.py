@@ -8,6 +8,7 @@ shared storage that every executor can reach.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,21 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def publish(spark: SparkSession, write: Callable[[str], None], path: str) -> None:
+    """Write a folder under a name of its own beside ``path``, then rename it.
+
+    So ``path`` only exists complete, also if the write is stopped. What a
+    stopped write leaves there is never read.
+    """
+    if path_exists(spark, path):
+        raise FileExistsError(f"output folder exists: {path}")
+    unfinished = f"{path.rstrip('/')}-unfinished-{uuid.uuid4().hex[:16]}"
+    write(unfinished)
+    fs, source = _fs_path(spark, unfinished)
+    if not fs.rename(source, _fs_path(spark, path)[1]):
+        raise OSError(f"cannot rename {unfinished} to {path}")
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Data files directly inside a folder, sorted by name (hidden files skipped)."""
     fs, jpath = _fs_path(spark, path)

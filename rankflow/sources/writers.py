@@ -81,12 +81,13 @@ def snapshot_state(state: DataFrame, root: str, iteration: int) -> DataFrame:
     return read_snapshots(spark, root).where(F.col("iteration") == F.lit(iteration))
 
 
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, root: str, id_type: str = "long") -> DataFrame:
     """All completely saved iterations under ``root`` with the iteration column.
 
     What a stopped run left of an unfinished iteration is passed over.
     """
+    schema = T.StructType.fromDDL(f"node {id_type}").fields + STATE_SCHEMA.fields[1:]
     finished = [p for p in list_dirs(spark, root) if path_exists(spark, f"{p}/_SUCCESS")]
     if not finished:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).option("basePath", root).parquet(*finished)
+        return spark.createDataFrame([], T.StructType(schema))
+    return spark.read.schema(T.StructType(schema)).option("basePath", root).parquet(*finished)
