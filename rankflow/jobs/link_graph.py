@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankflow.operators import graph, urls
+from rankflow.operators import clustering, graph, urls
 from rankflow.session import fresh_dir
 from rankflow.sources import links as link_feed
 from rankflow.sources.writers import export_edge_list as write_edge_lines
@@ -71,6 +71,11 @@ def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.degree_histogram(link_edges(spark, data_dir))
 
 
+def page_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly the pages around each page are linked with each other."""
+    return clustering.page_clustering(link_edges(spark, data_dir))
+
+
 def top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.top_in_degree(link_edges(spark, data_dir), k=10)
 
@@ -205,3 +210,16 @@ FROM ({LINK_EDGES_SQL}) e JOIN h s ON s.node = e.src JOIN h d ON d.node = e.dst
 WHERE s.host IS NOT NULL AND d.host IS NOT NULL
 GROUP BY s.host, d.host
 """
+
+PAGE_CLUSTERING_SQL = f"""
+WITH pair AS (SELECT DISTINCT src AS a, dst AS b FROM ({LINK_EDGES_SQL}) WHERE src <> dst),
+near AS (SELECT a, b FROM pair UNION SELECT b, a FROM pair),
+degree AS (SELECT a AS node, count(*) AS k FROM near GROUP BY a),
+closed AS (
+    SELECT x.a AS node, count(*) AS n FROM near x JOIN near y ON y.a = x.b JOIN near z ON z.a = y.b AND z.b = x.a
+    WHERE x.b < y.b GROUP BY x.a
+)
+SELECT v.node, coalesce(k, 0)::BIGINT AS neighbours, coalesce(n, 0)::BIGINT AS triangles,
+       CASE WHEN k > 1 THEN coalesce(n, 0) / (k * (k - 1) / 2) END AS clustering
+FROM ({EDGE_VERTICES_SQL}) v LEFT JOIN degree USING (node) LEFT JOIN closed USING (node)
+"""

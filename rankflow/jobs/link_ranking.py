@@ -17,8 +17,10 @@ from rankflow.jobs.link_graph import (
 from rankflow.jobs.sql import TRACE_SELECT, rank_rule_sql, textbook_rule_sql
 from rankflow.operators import backlinks, graph as structure, results, urls
 from rankflow.plans.click_depth import click_depth as depths_from
+from rankflow.plans.hubs import hubs_and_authorities as hub_scores
 from rankflow.plans.pagerank import RankResult, pagerank, prepare_graph, textbook_pagerank
 from rankflow.plans.personalized import personalized_rank as rank_from
+from rankflow.plans.refresh import refresh_ranks
 from rankflow.session import fresh_dir
 from rankflow.sources import links as link_feed
 from rankflow.sources.writers import read_rank_folder, read_top_file, write_ranks as write_rank_lines
@@ -226,6 +228,32 @@ def merged_page_rank(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_rank_folder(spark, f"{out}/all")
 
 
+def refresh_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring scores up to date with the links of the last crawl day (in UTC).
+
+    Publishes the textbook scores of all earlier links to ``old/``, and starts
+    from that folder to publish those of all links to ``new/`` (node TAB score).
+    Returns node, old_score (null for new pages) and new_score.
+    """
+    out = output_dir or fresh_dir(spark, "refreshed-scores")
+    clean = link_feed.clean_links(load(spark, data_dir, "links")).links
+    day = F.floor(F.unix_micros("seen_at") / F.lit(86_400_000_000)).alias("day")
+    clean.select("src", "dst", day).write.mode("errorifexists").parquet(f"{out}/edges")
+    edges = spark.read.parquet(f"{out}/edges")
+    last = edges.agg(F.max("day")).first()[0]
+    earlier = edges.where(F.col("day") < F.lit(last))
+    write_rank_lines(textbook_pagerank(earlier).ranks, f"{out}/old")
+    old = read_rank_folder(spark, f"{out}/old")
+    write_rank_lines(refresh_ranks(old, earlier, edges), f"{out}/new")
+    new = read_rank_folder(spark, f"{out}/new").withColumnRenamed("score", "new_score")
+    return new.join(old.withColumnRenamed("score", "old_score"), "node", "left").select("node", "old_score", "new_score")
+
+
+def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's scores as a link list and as a target of good link lists."""
+    return hub_scores(link_edges(spark, data_dir), rounds=20)
+
+
 # DuckDB statements of the results above, over the tables as views.
 
 _LINK_PAIRS = f"SELECT src, dst, 1 AS m FROM ({LINK_EDGES_SQL})"

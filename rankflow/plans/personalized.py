@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.ranking import DAMPING
-from rankflow.plans.pagerank import Graph, along_edges, prepare_graph
+from rankflow.plans.pagerank import Graph, prepare_graph
+from rankflow.plans.pushing import START, push
 from rankflow.plans.steps import Steps
 
 
@@ -36,29 +37,17 @@ def personalized_rank(
     steps = Steps(graph.spark, "personalized-rank")
     gained = F.max(F.try_divide("moving", "score")).alias("gained")
     counts = [F.count(F.lit(1)).alias("nodes"), F.coalesce(F.sum("score"), F.lit(0.0)).alias("total"), gained]
-    senders = F.count(F.when((F.col("moving") > 0) & F.col("deg").isNotNull(), 1)).alias("senders")
+    senders = F.count_if(F.expr("moving > 0 AND deg IS NOT NULL")).alias("senders")
     try:
         seeds = seeds.select("node", F.lit(1.0).alias("seed")).distinct()
-        start = graph.vertices().join(seeds, "node", "left").select(
-            "node", "deg", "chunks", F.coalesce("seed", F.lit(0.0)).alias("score"), F.coalesce("seed", F.lit(0.0)).alias("moving")
-        )
+        first = F.coalesce("seed", F.lit(0.0))
+        start = graph.vertices().join(seeds, "node", "left").withColumns({"score": first, "moving": first}).select(*START)
         state, seen = steps.write(start, 0, *counts, senders)
         k = 0
         while seen["senders"] and seen["gained"] * (k + 1) >= error:
             k += 1
-            moving = state.where("moving > 0 AND deg IS NOT NULL")
-            sent = along_edges(graph, moving.selectExpr("node", "chunks", f"{damping!r}D * moving / deg AS value"), int(seen["senders"]))
-            old = state.selectExpr("node", "score", "deg", "chunks", "0.0D AS moving")
-            new = sent.selectExpr("node", "0.0D AS score", "CAST(NULL AS BIGINT) AS deg", "CAST(NULL AS INT) AS chunks", "value * m AS moving")
-            state, seen = steps.write(
-                old.union(new).groupBy("node").agg(
-                    F.max("deg").alias("deg"),
-                    F.max("chunks").alias("chunks"),
-                    F.expr("max(score) + sum(moving)").alias("score"),
-                    F.sum("moving").alias("moving"),
-                ),
-                k, *counts, senders,
-            )
+            moved = push(graph, state, damping, int(seen["senders"]))
+            state, seen = steps.write(moved, k, *counts, senders)
             steps.drop(k - 1)
     finally:
         if not isinstance(edges, Graph):

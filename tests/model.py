@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import deque
 
 import numpy as np
@@ -80,3 +81,11 @@ def exact_from_seeds(edges, seeds, damping=0.9):
     sink = moves.sum(0) == 0
     moves = moves / np.where(sink, 1, moves.sum(0)) + np.outer(start, sink)
     return dict(zip(nodes, np.linalg.solve(np.eye(n) - damping * moves, (1 - damping) * n * start)))
+
+
+def some_links():
+    """A made-up graph with hubs, sinks, repeated edges, self-loops, a long path, and parts that no path reaches."""
+    rng = random.Random(2)
+    out = [(rng.choice([0, 1, rng.randrange(60)]), rng.choice([0, rng.randrange(80)])) for _ in range(400)]
+    out += [(100 + i, 101 + i) for i in range(12)] + [(5, 100), (200, 0), (200, 200), (300, 301), (301, 300)]
+    return out + out[:30]

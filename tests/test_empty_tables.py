@@ -2,13 +2,13 @@
 
 import pytest
 
-from rankflow.jobs import saved_state
+from rankflow.jobs import link_graph, link_ranking, saved_state
 from rankflow.tables import load
 
 
 @pytest.fixture()
 def empty_dir(spark, data_dir, tmp_path):
-    for name in ("saved_state", "links"):
+    for name in ("saved_state", "links", "url_ids"):
         load(spark, f"{data_dir}/sf0.001", name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     return str(tmp_path)
 
@@ -18,3 +18,16 @@ def test_no_saved_state(spark, empty_dir, job):
     found = job(spark, empty_dir)
     assert found.columns == ["node", "score", "prev_score", "iteration"]
     assert found.count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    link_ranking.click_depth,
+    link_ranking.personalized_rank,
+    link_ranking.backlink_report,
+    link_ranking.merged_page_rank,
+    link_ranking.refresh_scores,
+    link_ranking.hubs_and_authorities,
+    link_graph.page_clustering,
+])
+def test_no_links(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []

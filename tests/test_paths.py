@@ -1,25 +1,19 @@
 """Searches and rankings from given pages, against plain Python and a dense solution."""
 
-import random
-
 import pytest
 
 from rankflow.plans.click_depth import click_depth
 from rankflow.plans.pagerank import prepare_graph
 from rankflow.plans.personalized import personalized_rank
 
-from model import depths, exact_from_seeds
+from model import depths, exact_from_seeds, some_links
 
 EDGES = "src long, dst long"
 
 
 @pytest.fixture(scope="module")
 def edges():
-    """A graph with hubs, sinks, repeated edges, self-loops, a long path, and parts that no path reaches."""
-    rng = random.Random(2)
-    out = [(rng.choice([0, 1, rng.randrange(60)]), rng.choice([0, rng.randrange(80)])) for _ in range(400)]
-    out += [(100 + i, 101 + i) for i in range(12)] + [(5, 100), (200, 0), (200, 200), (300, 301), (301, 300)]
-    return out + out[:30]
+    return some_links()
 
 
 @pytest.mark.parametrize("starts", [[0], [101, 300], [999]])
