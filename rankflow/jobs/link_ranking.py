@@ -17,6 +17,7 @@ from rankflow.jobs.link_graph import (
 from rankflow.jobs.sql import TRACE_SELECT, rank_rule_sql, textbook_rule_sql
 from rankflow.operators import backlinks, graph as structure, results, urls
 from rankflow.plans.click_depth import click_depth as depths_from
+from rankflow.plans.harmonic import harmonic_centrality as nearness
 from rankflow.plans.hubs import hubs_and_authorities as hub_scores
 from rankflow.plans.pagerank import RankResult, pagerank, prepare_graph, textbook_pagerank
 from rankflow.plans.personalized import personalized_rank as rank_from
@@ -254,6 +255,11 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     return hub_scores(link_edges(spark, data_dir), rounds=20)
 
 
+def harmonic_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each page is to all pages that lead to it, within a few percent."""
+    return nearness(link_edges(spark, data_dir))
+
+
 # DuckDB statements of the results above, over the tables as views.
 
 _LINK_PAIRS = f"SELECT src, dst, 1 AS m FROM ({LINK_EDGES_SQL})"

@@ -69,6 +69,22 @@ def depths(edges, starts):
     return {node: found.get(node) for edge in edges for node in edge}
 
 
+def nearness(edges):
+    """{node: sum of 1 / distance from all other nodes that lead to it}, by one search from each node."""
+    targets, total = {}, {node: 0.0 for edge in edges for node in edge}
+    for src, dst in edges:
+        targets.setdefault(src, set()).add(dst)
+    for start in targets:
+        found, last, distance = {start}, {start}, 0
+        while last:
+            distance += 1
+            last = set().union(*[targets.get(node, ()) for node in last]) - found
+            found |= last
+            for node in last:
+                total[node] += 1 / distance
+    return total
+
+
 def exact_from_seeds(edges, seeds, damping=0.9):
     """The fixed point as stated: sinks return their score to the seeds, which also get all restarts."""
     nodes = sorted({node for edge in edges for node in edge})

@@ -9,10 +9,11 @@ import pytest
 
 from rankflow.jobs.link_ranking import refresh_scores
 from rankflow.operators.clustering import page_clustering
+from rankflow.plans.harmonic import harmonic_centrality
 from rankflow.plans.hubs import hubs_and_authorities
 from rankflow.plans.refresh import refresh_ranks
 
-from model import some_links, textbook
+from model import nearness, some_links, textbook
 
 EDGES = "src long, dst long"
 
@@ -91,3 +92,11 @@ def test_page_clustering(spark, edges):
         want.add((node, len(around), closed, closed / pairs if pairs else None))
     assert set(map(tuple, page_clustering(spark.createDataFrame(edges, EDGES)).collect())) == want
     assert page_clustering(spark.createDataFrame([], EDGES)).collect() == []
+
+
+def test_harmonic_centrality(spark, edges):
+    found = dict(map(tuple, harmonic_centrality(spark.createDataFrame(edges, EDGES)).collect()))
+    want = nearness(edges)
+    assert found == {node: pytest.approx(exact, rel=0.01, abs=0) for node, exact in want.items()}
+    assert 0.0 in found.values()
+    assert harmonic_centrality(spark.createDataFrame([], EDGES)).collect() == []
