@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankflow.operators import clustering, graph, urls
+from rankflow.plans.regions import web_regions as regions_of
 from rankflow.session import fresh_dir
 from rankflow.sources import links as link_feed
 from rankflow.sources.writers import export_edge_list as write_edge_lines
@@ -76,6 +77,11 @@ def page_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.page_clustering(link_edges(spark, data_dir))
 
 
+def web_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages can all reach each other, and where the others lie around the largest such group."""
+    return regions_of(link_edges(spark, data_dir))
+
+
 def top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.top_in_degree(link_edges(spark, data_dir), k=10)
 

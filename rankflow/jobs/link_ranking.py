@@ -206,6 +206,18 @@ def backlink_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlinks.backlink_report(clean, load(spark, data_dir, "url_ids"), link_rank(spark, data_dir))
 
 
+def anchor_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each word in anchor texts, the pages it is used for, with their scores.
+
+    Written to ``output_dir`` by word, and within a word by score, highest first.
+    """
+    out = output_dir or fresh_dir(spark, "anchor-index")
+    clean = link_feed.clean_links(load(spark, data_dir, "links")).links
+    scored = backlinks.anchor_terms(clean).join(link_rank(spark, data_dir), "node").select("term", "node", "link_count", "score")
+    scored.orderBy("term", F.desc("score"), "node").write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def merged_page_rank(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank pages by the joint links of all node ids that are spellings of one address.
 
@@ -384,3 +396,10 @@ FROM link l LEFT JOIN host h ON h.node = l.src LEFT JOIN url_ids u ON u.node_id
 LEFT JOIN ({LINK_RANK_SQL}) r ON r.node = l.dst LEFT JOIN best b ON b.dst = l.dst
 GROUP BY l.dst
 """
+
+ANCHOR_SEARCH_INDEX_SQL = rf"""
+WITH link AS (SELECT DISTINCT link_id, dst, anchor FROM links WHERE src IS NOT NULL AND dst IS NOT NULL),
+word AS (SELECT link_id, dst, unnest(regexp_extract_all(anchor, '[\p{{L}}\p{{M}}\p{{N}}]+')) AS word FROM link)
+SELECT lower(word) AS term, dst AS node, count(DISTINCT link_id)::BIGINT AS link_count, any_value(r.score) AS score
+FROM word JOIN ({LINK_RANK_SQL}) r ON r.node = dst GROUP BY lower(word), dst
+"""

@@ -55,3 +55,15 @@ def backlink_report(links: DataFrame, url_ids: DataFrame, ranks: DataFrame) -> D
     return attach_urls(counts, url_ids).select(
         "node", "url", "score", "in_links", "linking_pages", "linking_hosts", "top_anchor"
     )
+
+
+def anchor_terms(links: DataFrame) -> DataFrame:
+    """The words that links use for each page: (term, node, link_count).
+
+    links: dst and anchor, one row a link. Words are runs of letters, marks and
+    digits of any script, each in lower case. A link counts once for a word,
+    however often it holds it.
+    """
+    words = F.regexp_extract_all("anchor", F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    terms = links.select(F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term"), F.col("dst").alias("node"))
+    return terms.groupBy("term", "node").agg(F.count(F.lit(1)).alias("link_count"))

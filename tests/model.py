@@ -105,3 +105,34 @@ def some_links():
     out = [(rng.choice([0, 1, rng.randrange(60)]), rng.choice([0, rng.randrange(80)])) for _ in range(400)]
     out += [(100 + i, 101 + i) for i in range(12)] + [(5, 100), (200, 0), (200, 200), (300, 301), (301, 300)]
     return out + out[:30]
+
+
+def regions(edges):
+    """{node: (component, size, region)}, from what each node reaches."""
+    def reach(pairs):
+        targets = {}
+        for src, dst in pairs:
+            targets.setdefault(src, set()).add(dst)
+        found = {}
+        for start in {node for edge in edges for node in edge}:
+            seen, last = {start}, {start}
+            while last:
+                last = set().union(*[targets.get(node, ()) for node in last]) - seen
+                seen |= last
+            found[start] = seen
+        return found
+
+    back = [(dst, src) for src, dst in edges]
+    ahead, behind, around = reach(edges), reach(back), reach(edges + back)
+    groups = {node: ahead[node] & behind[node] for node in ahead}
+    core = min(groups.values(), key=lambda group: (-len(group), min(group)))
+    one = min(core)
+    return {
+        node: (
+            min(group),
+            len(group),
+            "core" if node in core else "in" if one in ahead[node] else "out" if one in behind[node]
+            else "side" if one in around[node] else "island",
+        )
+        for node, group in groups.items()
+    }

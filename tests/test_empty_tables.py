@@ -27,7 +27,10 @@ def test_no_saved_state(spark, empty_dir, job):
     link_ranking.merged_page_rank,
     link_ranking.refresh_scores,
     link_ranking.hubs_and_authorities,
+    link_ranking.anchor_search_index,
+    link_ranking.harmonic_centrality,
     link_graph.page_clustering,
+    link_graph.web_regions,
 ])
 def test_no_links(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

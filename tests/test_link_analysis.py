@@ -12,8 +12,9 @@ from rankflow.operators.clustering import page_clustering
 from rankflow.plans.harmonic import harmonic_centrality
 from rankflow.plans.hubs import hubs_and_authorities
 from rankflow.plans.refresh import refresh_ranks
+from rankflow.plans.regions import web_regions
 
-from model import nearness, some_links, textbook
+from model import nearness, regions, some_links, textbook
 
 EDGES = "src long, dst long"
 
@@ -100,3 +101,12 @@ def test_harmonic_centrality(spark, edges):
     assert found == {node: pytest.approx(exact, rel=0.01, abs=0) for node, exact in want.items()}
     assert 0.0 in found.values()
     assert harmonic_centrality(spark.createDataFrame([], EDGES)).collect() == []
+
+
+def test_web_regions(spark, edges):
+    """With two small groups beside the core, and a way into it that is no part of it."""
+    links = edges + [(400, 401), (401, 402), (402, 400), (402, 0), (410, 411), (411, 410), (0, 410), (420, 411)]
+    found = {r.node: tuple(r)[1:] for r in web_regions(spark.createDataFrame(links, EDGES)).collect()}
+    assert found == regions(links)
+    assert {region for _, _, region in found.values()} == {"core", "in", "out", "side", "island"}
+    assert web_regions(spark.createDataFrame([], EDGES)).collect() == []

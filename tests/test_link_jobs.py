@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow.jobs import link_graph, link_ranking
+from rankflow.operators.backlinks import anchor_terms
 from rankflow.plans.pagerank import resume_pagerank
 from rankflow.sources.writers import read_rank_folder, read_snapshots, read_top_file
 
@@ -54,3 +55,11 @@ def test_paths_on_real_links(spark, data_dir, size):
     found, want = dict(map(tuple, link_ranking.personalized_rank(spark, folder).collect())), exact_from_seeds(edges, top)
     assert found.keys() == want.keys()
     assert all(found[n] == pytest.approx(s, rel=1e-4, abs=1e-12) for n, s in want.items())
+
+
+def test_anchor_words(spark):
+    """Made-up anchors: case, accents, marks, digits, repeated words, and none at all."""
+    anchors = ["Read MORE, more!", "read", None, " -- ", "Éa\u0301 x2", "\u00c9a\u0301"]
+    links = spark.createDataFrame([(7, a) for a in anchors] + [(8, "read")], "dst long, anchor string")
+    found = {(r.term, r.node): r.link_count for r in anchor_terms(links).collect()}
+    assert found == {("read", 7): 2, ("more", 7): 1, ("\u00e9a\u0301", 7): 2, ("x2", 7): 1, ("read", 8): 1}
