@@ -1,6 +1,6 @@
 """Token ids in compact binary blocks.
 
-Documents are tokenised in ascending id order, each followed by an end id. The
+Documents are tokenised in a given order, each followed by an end id. The
 ids are cut into blocks that are coded on their own: every block starts with
 an empty model, and each has its own checksum.
 
@@ -18,7 +18,9 @@ reads the files alike.
 from __future__ import annotations
 
 import functools
+import itertools
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -192,57 +194,87 @@ class WordTokenizer:
     """
 
     SAMPLE = "Some  words,\tapart\n by white space. "
+    ALPHABET = "AbCdEfGhIjKlMnOpQrStUvWxYz"
+    #: Words to part others with; one that the tokenizer keeps as one id is used.
+    DIVIDERS = ("marmalade", "saxophone", "window")
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 1 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
         if self.tokenizer.get_vocab_size() > PARTS:
             raise ValueError(f"ids must lie below {PARTS}")
-        whole, *apart = (self._ids([text]) for text in (self.SAMPLE, *self.SAMPLE.split()))
-        self.by_word = whole == [sum((ids for [ids] in apart), [])]
+        whole, *apart = self._ids([self.SAMPLE, *self.SAMPLE.split()])
+        self.by_word = whole == [i for ids in apart for i in ids]
+        cases = (self.ALPHABET, " ".join(self.ALPHABET))
+        self.exact = self._ids([c.lower() for c in cases]) != self._ids([c.swapcase() for c in cases])
+        found = zip(self.DIVIDERS, self._ids(list(self.DIVIDERS)), strict=True)
+        self.divider, self.divider_id = next(((word, ids[0]) for word, ids in found if len(ids) == 1), (None, None))
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.offsets = [np.zeros(0, np.uint16)], [np.zeros(1, np.int64)]
-
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
+    def _flat_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each has."""
         found = self._ids(texts)
-        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes)), strict=True))
-        self.ids.append(np.fromiter((i for ids in found for i in ids), np.uint16))
-        self.offsets.append(self.offsets[-1][-1] + np.cumsum(np.fromiter(map(len, found), np.int64)))
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(itertools.chain.from_iterable(found), np.uint16, int(size.sum())), size
+
+    def _word_ids(self, words: list[str], together: int = 64) -> tuple[np.ndarray, np.ndarray]:
+        """As `_flat_ids`, but faster: words are tokenised in lines, with a divider after each.
+
+        Words that hold the divider's id themselves make a line ambiguous, and
+        then all are tokenised one by one.
+        """
+        if self.divider is None:
+            return self._flat_ids(words)
+        lines = [words[i : i + together] for i in range(0, len(words), together)]
+        ids, size = self._flat_ids([f" {self.divider} ".join([*line, ""]) for line in lines])
+        ends = np.flatnonzero(ids == self.divider_id)
+        line = np.repeat(np.arange(len(lines)), size)[ends]
+        if not np.array_equal(np.bincount(line, minlength=len(lines)), [len(x) for x in lines]):
+            if together > 1:
+                half = len(words) // 2
+                parts = [self._word_ids(x, together // 4) for x in (words[:half], words[half:]) if x]
+                return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+            return self._flat_ids(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _forget(self) -> None:
+        """Known words by ascending hash: where their ids start in `ids`, and how many they are."""
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint16)
+        self.start, self.size = np.zeros((2, 0), np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, size = self._word_ids(words)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column, and the offsets of its rows; null is empty."""
         if not self.by_word:
-            found = self._ids(column.fill_null("").to_pylist())
-            return np.array(sum(found, []), np.uint16), np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(int)
-        words = Words(column, SPACED)
-        order = np.argsort(words.hash)
-        hashes = words.hash[order]
-        new = np.ones(len(order), bool)
-        new[1:] = hashes[1:] != hashes[:-1]
-        kind = np.empty(len(order), np.int64)
-        kind[order] = np.cumsum(new) - 1
-        if len(self.known) > self.limit:
+            ids, size = self._flat_ids(column.fill_null("").to_pylist())
+            return ids, np.concatenate([[0], np.cumsum(size)])
+        words = Words(column, SPACED, self.exact)
+        wanted, first, kind = np.unique(words.hash, return_index=True, return_inverse=True)
+        if len(self.hashes) > self.limit:
             self._forget()
-        wanted = hashes[new].tolist()
-        unknown = [i for i, h in enumerate(wanted) if h not in self.known]
-        if unknown:
-            raw, first = words.data.tobytes(), order[new][unknown]
+        at = np.searchsorted(self.hashes, wanted)
+        known = np.append(self.hashes, np.uint64(0))[at] == wanted
+        known &= at < len(self.hashes)
+        if not known.all():
+            raw, first = words.data.tobytes(), first[~known]
             spans = zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)
-            self._learn([wanted[i] for i in unknown], [raw[a:b].decode() for a, b in spans])
-            self.ids, self.offsets = [np.concatenate(self.ids)], [np.concatenate(self.offsets)]
-        at = np.fromiter(map(self.known.__getitem__, wanted), np.int64, len(wanted))
-        start = self.offsets[0][at][kind]
-        size = self.offsets[0][at + 1][kind] - start
-        upto = np.concatenate([[0], np.cumsum(size)])
+            self._learn(wanted[~known], [raw[a:b].decode() for a, b in spans])
+            at = np.searchsorted(self.hashes, wanted)
+        start, size = self.start[at][kind].astype(np.int64), self.size[at][kind]
+        upto = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
         place = np.repeat(start - upto[:-1], size) + np.arange(upto[-1])
-        return self.ids[0][place], upto[words.rows]
+        return self.ids[place], upto[words.rows]
 
 
 @functools.lru_cache(maxsize=1)
@@ -276,14 +308,14 @@ def _pack(part: int, place: int, doc_ids: list[pa.Array], sizes: list[np.ndarray
     return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in FILE_ROW.split(", ")])
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
-    """Tokenise all documents and write their ids to a new folder, in ascending doc_id order.
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, order: Sequence[str] = ("doc_id",)) -> None:
+    """Tokenise all documents and write their ids to a new folder, in ascending order of the `order` columns.
 
     docs: doc_id and text; other columns are left aside. tokenizer: the JSON
     definition of a tokenizer of the tokenizers library, with ids below 2**16.
     Each document's ids are followed by `end_id`, also if its text is null or
-    empty. Repeated ids are all written, ordered by their text. An empty table
-    writes a folder without rows.
+    empty. Rows that `order` leaves equal are all written, by doc_id and then
+    text. An empty table writes a folder without rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -302,7 +334,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
         if held:
             yield _pack(part, place, doc_ids, sizes, ids)
 
-    rows = docs.selectExpr("cast(doc_id as long) doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    keys = [f"_order{i}" for i in range(len(order))]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[F.col(c).alias(k) for c, k in zip(order, keys, strict=True)])
+    rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys, "doc_id", "text").select("doc_id", "text")
     rows.mapInArrow(pack, FILE_ROW).write.parquet(path)
 
 

@@ -2,8 +2,8 @@
 
 Texts are handled as UTF-8 bytes in numpy. A word is a run of bytes of one
 class, so a class that holds every byte above 0x7F keeps non-ASCII characters
-whole. Upper-case A-Z count as lower case. Words and word runs are compared by
-64-bit hashes.
+whole. Upper-case A-Z count as lower case, unless asked otherwise. Words and word
+runs are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_EXACT_VALUES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_VALUES = _EXACT_VALUES.copy()
 _BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
@@ -92,9 +93,10 @@ class Words:
 
     start, end: byte spans in `data`; hash: one 64-bit value a word; rows: for
     each text the index of its first word, and the number of words at the end.
+    With `exact`, words that differ in case have different hashes.
     """
 
-    def __init__(self, column: pa.Array, known: np.ndarray):
+    def __init__(self, column: pa.Array, known: np.ndarray, exact: bool = False):
         self.data, self.offsets = flat_bytes(column)
         inside = known[self.data]
         cut = self.offsets[(self.offsets > 0) & (self.offsets < len(inside))]
@@ -110,7 +112,7 @@ class Words:
         self.rows = np.searchsorted(self.start, self.offsets)
         power, inverse = power_tables(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * power[: len(self.data)], out=sums[1:])
+        np.cumsum((_EXACT_VALUES if exact else _BYTE_VALUES)[self.data] * power[: len(self.data)], out=sums[1:])
         self.hash = scramble((sums[self.end] - sums[self.start]) * inverse[self.start])
 
     @property
