@@ -198,7 +198,7 @@ class WordTokenizer:
     #: Words to part others with; one that the tokenizer keeps as one id is used.
     DIVIDERS = ("marmalade", "saxophone", "window")
 
-    def __init__(self, definition: str, limit: int = 1 << 20):
+    def __init__(self, definition: str, limit: int = 2 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
