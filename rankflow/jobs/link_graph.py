@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankflow.operators import clustering, graph, urls
+from rankflow.operators import clustering, graph, related, urls
 from rankflow.plans.regions import web_regions as regions_of
 from rankflow.session import fresh_dir
 from rankflow.sources import links as link_feed
@@ -82,6 +82,11 @@ def web_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions_of(link_edges(spark, data_dir))
 
 
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, up to ten others that are linked from mostly the same pages."""
+    return related.related_pages(link_edges(spark, data_dir))
+
+
 def top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.top_in_degree(link_edges(spark, data_dir), k=10)
 
@@ -229,3 +234,19 @@ SELECT v.node, coalesce(k, 0)::BIGINT AS neighbours, coalesce(n, 0)::BIGINT AS t
        CASE WHEN k > 1 THEN coalesce(n, 0) / (k * (k - 1) / 2) END AS clustering
 FROM ({EDGE_VERTICES_SQL}) v LEFT JOIN degree USING (node) LEFT JOIN closed USING (node)
 """
+
+RELATED_PAGES_SQL = f"""
+WITH link AS (SELECT DISTINCT src, dst FROM ({LINK_EDGES_SQL}) WHERE src <> dst),
+size AS (SELECT dst, count(*) AS n FROM link GROUP BY dst),
+met AS (
+    SELECT a.dst AS node, b.dst AS related, count(*) AS shared
+    FROM link a JOIN link b ON a.src = b.src AND a.dst <> b.dst GROUP BY ALL
+),
+near AS (
+    SELECT node, related, shared, shared / (x.n + y.n - shared) AS similarity
+    FROM met JOIN size x ON x.dst = node JOIN size y ON y.dst = related WHERE 3 * shared >= x.n + y.n
+)
+SELECT node, row_number() OVER (PARTITION BY node ORDER BY similarity DESC, shared DESC, related) AS position,
+       related, shared::BIGINT AS shared_linkers, similarity
+FROM near QUALIFY position <= 10
+"""

@@ -30,6 +30,7 @@ def test_no_saved_state(spark, empty_dir, job):
     link_ranking.anchor_search_index,
     link_ranking.harmonic_centrality,
     link_graph.page_clustering,
+    link_graph.related_pages,
     link_graph.web_regions,
 ])
 def test_no_links(spark, empty_dir, job):
