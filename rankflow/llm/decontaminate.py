@@ -9,12 +9,15 @@ overlapping ones merge into the spans to remove.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.llm.phrases import Vocabulary, known_runs
+from rankflow.llm.scratch import staged
 from rankflow.llm.words import ALPHANUMERIC, Words, hash_words, slices
 
 #: Words in a searched phrase; a shorter item is one phrase.
@@ -23,8 +26,8 @@ PHRASE_WORDS = 10
 SAMPLED = 8
 #: Symbols and documents in a shard's index, about.
 SHARD_SYMBOLS, SHARD_ROWS = 2_000_000, 100_000
-#: The benchmark is sent to every executor; a larger one must come in parts.
-BENCHMARK_BYTES = 128 << 20
+#: Phrases of so many bytes of benchmark text are searched at once; they are sent to every executor.
+BENCHMARK_BYTES = 32 << 20
 
 
 class Phrases:
@@ -117,28 +120,31 @@ class FMIndex:
         return which, place
 
 
-def _spans(first: np.ndarray, last: np.ndarray, owner: np.ndarray, follows: np.ndarray, rows: int):
-    """List columns of the byte spans of runs of hit words."""
+def _spans(first: list[np.ndarray], last: list[np.ndarray], owner: np.ndarray, follows: np.ndarray, rows: int):
+    """List columns of where runs of hit words begin and end, in each of some measures."""
     new = ~follows
     end = np.append(new[1:], True)[: len(new)]
     offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=rows))]).astype(np.int32)
-    return [pa.ListArray.from_arrays(offsets, x.astype(np.int32)) for x in (first[new], last[end])]
+    return [pa.ListArray.from_arrays(offsets, x.astype(np.int32)) for a, b in zip(first, last, strict=True) for x in (a[new], b[end])]
 
 
 class _Shard:
     def __init__(self, phrases: Phrases):
-        self.phrases, self.ids, self.counts, self.parts = phrases, [], [], []
+        self.phrases, self.ids, self.texts, self.counts, self.parts = phrases, [], [], [], []
         self.rows = self.symbols = self.runs = 0
 
     def add(self, batch: pa.RecordBatch) -> None:
         words = Words(batch.column("text"), ALPHANUMERIC)
         numbers = self.phrases.words.numbers(words.hash)
         at, run = known_runs(numbers, words.row, max(self.phrases.least, 1))
-        self.parts.append((numbers[at], run + self.runs, words.row[at] + self.rows, at, words.start[at] - words.offsets[words.row[at]], words.end[at] - words.offsets[words.row[at]]))
+        row = words.row[at]
+        begin = words.offsets[row]
+        self.parts.append((numbers[at], run + self.runs, row + self.rows, at - words.rows[row], words.start[at] - begin, words.end[at] - begin))
         self.runs += int(run[-1]) + 1 if len(run) else 0
         self.symbols += len(at)
         self.rows += batch.num_rows
         self.ids.append(batch.column("doc_id"))
+        self.texts.append(batch.column("text_hash"))
         self.counts.append(words.counts)
 
     def result(self) -> pa.RecordBatch:
@@ -169,16 +175,69 @@ class _Shard:
         return pa.RecordBatch.from_arrays(
             [
                 pa.concat_arrays(self.ids),
+                pa.concat_arrays(self.texts),
                 pa.array(np.concatenate(self.counts), pa.int64()),
                 pa.array(np.bincount(row[found], minlength=self.rows), pa.int64()),
                 pa.ListArray.from_arrays(offsets, names),
-                *_spans(start[found], end[found], row[found], follows, self.rows),
+                *_spans([start[found], word[found]], [end[found], word[found] + 1], row[found], follows, self.rows),
             ],
-            ["doc_id", "n_words", "n_hit", "items", "cut_start", "cut_end"],
+            ["doc_id", "text_hash", "n_words", "n_hit", "items", "cut_start", "cut_end", "first_word", "end_word"],
         )
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
+def _search(docs: DataFrame, phrases) -> DataFrame:
+    """What each document has of some broadcast phrases, also with its runs of hit words counted in words."""
+
+    def search(batches):
+        shard = _Shard(phrases.value)
+        for batch in slices(batches):
+            shard.add(batch)
+            if shard.symbols >= SHARD_SYMBOLS or shard.rows >= SHARD_ROWS:
+                yield shard.result()
+                shard = _Shard(phrases.value)
+        if shard.rows:
+            yield shard.result()
+
+    schema = (
+        "doc_id long, text_hash long, n_words long, n_hit long, items array<string>, "
+        "cut_start array<int>, cut_end array<int>, first_word array<int>, end_word array<int>"
+    )
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text", "xxhash64(text) text_hash").mapInArrow(search, schema)
+
+
+def _joined(runs):
+    """SQL expression: runs of hit words, with those that meet or overlap made one."""
+
+    def add(done, run):
+        last = F.element_at(done, -1)
+        longer = F.struct(
+            last["first_word"].alias("first_word"),
+            F.greatest(last["end_word"], run["end_word"]).alias("end_word"),
+            last["cut_start"].alias("cut_start"),
+            F.greatest(last["cut_end"], run["cut_end"]).alias("cut_end"),
+        )
+        before = F.slice(done, 1, F.size(done) - 1)
+        meets = (F.size(done) > 0) & (run["first_word"] <= F.try_element_at(done, F.lit(-1))["end_word"])
+        return F.when(meets, F.concat(before, F.array(longer))).otherwise(F.concat(done, F.array(run)))
+
+    none = F.lit([]).cast("array<struct<first_word:int,end_word:int,cut_start:int,cut_end:int>>")
+    return F.aggregate(F.array_sort(runs), none, add)
+
+
+def _merged(found: DataFrame, parts: int) -> DataFrame:
+    """One row per document from its rows of all parts. Repeated rows have equal results and keep their number."""
+    runs = F.arrays_zip("first_word", "end_word", "cut_start", "cut_end")
+    rows = found.groupBy("doc_id", "text_hash", "n_words").agg(
+        (F.count(F.lit(1)) / parts).cast("int").alias("rows"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+        F.flatten(F.collect_set(runs)).alias("runs"),
+    )
+    rows = rows.withColumn("runs", _joined("runs")).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    hit = F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["end_word"] - run["first_word"])
+    return rows.withColumn("n_hit", hit).withColumns({c: F.col(f"runs.{c}") for c in ("cut_start", "cut_end")})
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS, at_once: int = BENCHMARK_BYTES) -> DataFrame:
     """Where documents repeat `size` consecutive words of a benchmark item.
 
     docs: doc_id and text; benchmark: item_id and text; other columns are left
@@ -187,26 +246,25 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE_WOR
     searched as a whole. Null texts have no words; items with a null id are
     searched but not named. Repeated rows keep their own results.
 
+    A benchmark of more than about `at_once` bytes is searched in parts, one
+    after another, each of which reads the documents again.
+
     Returns one row per document: doc_id, n_words, n_hit (words inside any
     occurrence), items (distinct item ids as text), and cut_start and cut_end
     (the merged spans, in bytes of the UTF-8 text). An empty document table
     gives no rows, an empty benchmark no hits.
     """
     volume = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if volume > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {volume} bytes of text; search it in parts of {BENCHMARK_BYTES}")
-    items = [(r[0], r[1]) for r in benchmark.select(F.col("item_id").cast("string"), "text").collect()]
-    phrases = docs.sparkSession.sparkContext.broadcast(Phrases(items, size))
-
-    def search(batches):
-        shard = _Shard(phrases.value)
-        for batch in slices(batches):
-            shard.add(batch)
-            if shard.symbols >= SHARD_SYMBOLS or shard.rows >= SHARD_ROWS:
-                yield shard.result()
-                shard = _Shard(phrases.value)
-        if shard.rows:
-            yield shard.result()
-
-    schema = "doc_id long, n_words long, n_hit long, items array<string>, cut_start array<int>, cut_end array<int>"
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(search, schema)
+    parts = max(1, -(-volume // at_once))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
+    tables = []
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else items
+        phrases = docs.sparkSession.sparkContext.broadcast(Phrases([(r[0], r[1]) for r in own.collect()], size))
+        found = _search(docs, phrases)
+        if parts > 1:
+            found = staged(found, "benchmark-hits")
+            phrases.destroy()
+        tables.append(found)
+    found = tables[0] if parts == 1 else _merged(functools.reduce(DataFrame.unionByName, tables), parts)
+    return found.select("doc_id", "n_words", "n_hit", "items", "cut_start", "cut_end")
