@@ -42,9 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the mix as token ids, and list where each document lies in the files."""
+    """Write the mix as token ids in the order of its files, and list where each document lies in them."""
     path = fresh_dir(spark, "tokens")
-    write_tokens(docs, path, tokenizer_definition())
+    write_tokens(docs, path, tokenizer_definition(), order=("_metadata.file_path", "_metadata.row_index"))
     return read_tokens(spark, path)
 
 
