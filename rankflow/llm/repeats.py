@@ -13,6 +13,8 @@ the first of them is kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,8 @@ from rankflow.llm.words import power_tables, flat_bytes, scramble, slices, whole
 
 #: Bytes hashed to choose an anchor.
 ANCHOR_BYTES = 16
+#: Strings hashed at a time when segments are compared.
+_HASHED = 1 << 20
 _VALUES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
 
 
@@ -64,18 +68,34 @@ def _anchor_rows(length: int):
 
 
 def _equal_segments(batches):
-    """Rows in the order of key, segment and place: removed segments, and the first of each if a key has several."""
-    for batch in whole_groups(batches, "key"):
+    """Rows in the order of key, segment and place: removed segments, and the first of each if a key has several.
+
+    Only the last such first row waits for the next batch, however many rows a key has.
+    """
+    fields = ["doc", "first", "more", "key"]
+    waiting, before, joined = None, None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
         key, segment = batch.column("key").to_numpy(), batch.column("segment").to_numpy()
-        new_key = np.append(True, key[1:] != key[:-1])
-        new = new_key | np.append(True, segment[1:] != segment[:-1])
-        kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_key))
-        several = np.repeat(kinds, np.diff(np.append(np.flatnonzero(new_key), len(key)))) > 1
-        wanted = ~new | several
-        part = batch.filter(pa.array(wanted))
-        yield pa.RecordBatch.from_arrays(
-            [part.column(c) for c in ("doc", "first", "more", "key")] + [pa.array(new[wanted])], ["doc", "first", "more", "key", "open"]
-        )
+        new = np.append(before != (key[0], segment[0]), (key[1:] != key[:-1]) | (segment[1:] != segment[:-1]))
+        before = key[-1], segment[-1]
+        known = batch.select(fields)
+        again = known.filter(pa.array(~new))
+        yield again.append_column("open", pa.array(np.zeros(again.num_rows, bool)))
+        firsts = known.filter(pa.array(new))
+        if not firsts.num_rows:
+            continue
+        if waiting is not None:
+            firsts = pa.concat_batches([waiting, firsts])
+        key = firsts.column("key").to_numpy()
+        same = key[1:] == key[:-1]
+        several = np.append(joined, same) | np.append(same, False)
+        waiting, joined = firsts.slice(len(key) - 1), bool(several[-1])
+        ready = firsts.slice(0, len(key) - 1).filter(pa.array(several[:-1]))
+        yield ready.append_column("open", pa.array(np.ones(ready.num_rows, bool)))
+    if joined:
+        yield waiting.append_column("open", pa.array([True]))
 
 
 def _cut_segments(length: int):
@@ -117,33 +137,67 @@ def earlier_factors(data: np.ndarray, starts: np.ndarray, doc: np.ndarray, at: n
     return out
 
 
-def _compare_segments(length: int):
+def _repeated(data: np.ndarray, offsets: np.ndarray, length: int, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where strings start whose hash occurs again, in the order of their hashes, and these hashes.
+
+    Hashes are sorted in portions of about `at_once`, so that memory does not
+    grow with them; equal ones are in the same portion.
+    """
+    inside = np.ones(len(data) - length + 1, bool)
+    for back in range(1, length):
+        inside[offsets[1:-1] - back] = False
+    power, inverse = power_tables(_HASHED + length)
+    portions = 1 + len(inside) // at_once
+    for portion in range(portions):
+        starts, hashes = [], []
+        for at in range(0, len(inside), _HASHED):
+            raw = data[at : at + _HASHED + length - 1]
+            upto = np.zeros(len(raw) + 1, np.uint64)
+            np.cumsum(_VALUES[raw] * power[: len(raw)], out=upto[1:])
+            own = upto[length:] - upto[:-length]
+            own = scramble(own * inverse[: len(own)])
+            wanted = inside[at : at + _HASHED]
+            if portions > 1:
+                wanted = wanted & (own % np.uint64(portions) == portion)
+            wanted = np.flatnonzero(wanted)
+            starts.append(wanted + at)
+            hashes.append(own[wanted])
+        start, found = np.concatenate(starts), np.concatenate(hashes)
+        if len(found) < 2:
+            continue
+        order = np.argsort(found)
+        found = found[order]
+        same = found[1:] == found[:-1]
+        twice = np.append(same, False) | np.append(False, same)
+        yield start[order[twice]], found[twice]
+
+
+def _compare_segments(length: int, at_once: int = 200_000):
+    """Strings of segments that also start earlier. Only strings with a repeated hash are compared, `at_once` or so at a time."""
+
     def compare(batches):
         for batch in whole_groups(batches, "key"):
             segments = batch.column("bytes")
             offsets = np.frombuffer(segments.buffers()[1], np.int32)[segments.offset : segments.offset + len(segments) + 1].astype(np.int64)
-            data = np.frombuffer(segments.buffers()[2], np.uint8)
-            count = np.diff(offsets) - length + 1
-            row = np.repeat(np.arange(len(count)), count)
-            upto = np.concatenate([[0], np.cumsum(count)])
-            within = np.arange(upto[-1]) - upto[:-1][row]
+            data = np.frombuffer(segments.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+            offsets -= offsets[0]
             doc, first = batch.column("doc").to_numpy(), batch.column("first").to_numpy()
             found = []
-            # Groups are whole, so parts may end wherever a key does.
-            key = batch.column("key").to_numpy()
-            edges = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
-            at = 0
-            while at < len(edges) - 1:
-                to = max(int(np.searchsorted(upto[edges], upto[edges[at]] + 200_000)) - 1, at + 1)
-                part = slice(upto[edges[at]], upto[edges[to]])
-                found.append(earlier_factors(data, offsets[row[part]] + within[part], doc[row[part]], first[row[part]] + within[part], length))
-                at = to
-            hit = np.flatnonzero(np.concatenate(found))
+            for start, hashes in _repeated(data, offsets, length, 16 * at_once):
+                edges, at = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1], append=~hashes[-1:])), 0
+                while at < len(edges) - 1:
+                    to = max(int(np.searchsorted(edges, edges[at] + at_once, "right")) - 1, at + 1)
+                    part = start[edges[at] : edges[to]]
+                    row = np.searchsorted(offsets, part, "right") - 1
+                    found.append(part[earlier_factors(data, part, doc[row], first[row] + part - offsets[row], length)])
+                    at = to
+            hit = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
+            row = np.searchsorted(offsets, hit, "right") - 1
             new = np.ones(len(hit), bool)
-            new[1:] = (np.diff(hit) != 1) | (np.diff(row[hit]) != 0)
+            new[1:] = (np.diff(hit) != 1) | (np.diff(row) != 0)
             begin, end = hit[new], hit[np.append(new[1:], True)[: len(new)]]
-            owner = row[begin]
-            columns = [doc[owner], first[owner] + within[begin], (end - begin).astype(np.int32)]
+            owner = row[new]
+            columns = [doc[owner], first[owner] + begin - offsets[owner], (end - begin).astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "first", "more"])
 
     return compare
