@@ -4,6 +4,7 @@ The statements live beside the jobs as ``<JOB>_SQL`` constants. The data
 folder comes from TEST_DATA_DIR (holding sf0.001, sf0.01, sf0.1 and odd).
 """
 
+import inspect
 import os
 
 import pytest
@@ -55,11 +56,24 @@ def test_link_rank_on_odd_rows(spark):
     assert compare(job(spark, data("odd")), duck(data("odd")), sql) is None
 
 
-def test_every_job_has_a_statement_or_is_approximate():
-    approximate = {"approx_node_count", "score_quantiles_approx"}
-    jobs = {n for m in MODULES for n in vars(m) if callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__}
-    public = {n for n in jobs if not n.startswith("_")}
-    assert approximate <= public
+#: Approximate jobs, and those compared with models written in Python.
+WITHOUT_STATEMENT = {
+    "approx_node_count", "score_quantiles_approx",
+    "click_depth", "harmonic_centrality", "hubs_and_authorities", "personalized_rank", "refresh_scores", "web_regions",
+}
+#: Tables that jobs read or share.
+INPUTS = {"latest", "lines", "published_scores", "rank_link_graph", "saved"}
+
+
+def test_every_job_has_a_statement_or_a_model():
+    jobs = {
+        name
+        for module in MODULES
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+    assert jobs - set(CASES) == WITHOUT_STATEMENT | INPUTS
 
 
 def test_hub_split_on_real_links_matches_oracle(spark):
