@@ -53,6 +53,7 @@ from rankflow.functions.ranking import (
     base_score,
     change_rate,
 )
+from rankflow.plans.leaps import Leaps
 from rankflow.session import fresh_dir, path_exists, remove_own_dir
 
 # Approximate bytes of one state row on the join side (id, chunk, score, overhead).
@@ -246,10 +247,12 @@ def _advance(
     damping: float,
     known_nodes: int | None,
     add_vertices: bool,
+    leap: float = 0.0,
 ) -> DataFrame:
     """One iteration: new state (node, score, prev_score, deg, chunks) from ``state``.
 
-    ``constant`` is added to every node on top of its inflow. A state without
+    ``constant`` is added to every node on top of its inflow. ``leap`` is a
+    factor of :class:`Leaps`; no score then falls below the base score. A state without
     the out-degree columns (a start or a saved snapshot) gets them from the
     graph first. Only nodes with out-edges enter the join with the edges.
     Expressions are passed as SQL strings, which keeps the per-iteration
@@ -267,8 +270,12 @@ def _advance(
     if add_vertices:
         parts.append(graph.vertices().selectExpr("node", f"{none} AS share", f"{none} AS prev", "deg", "chunks"))
     msgs = reduce(DataFrame.union, parts)
+    score = f"{_double(constant)} + coalesce(sum(share), 0.0D)"
+    if leap:
+        further = f"({score} - {_double(leap)} * max(prev)) / {_double(1 - leap)}"
+        score = f"greatest({_double(base_score(damping))}, {further})"
     return msgs.groupBy("node").agg(
-        F.expr(f"{_double(constant)} + coalesce(sum(share), 0.0D)").alias("score"),
+        F.expr(score).alias("score"),
         F.expr(f"coalesce(max(prev), {_double(NO_PREVIOUS)})").alias("prev_score"),
         F.max("deg").alias("deg"),
         F.max("chunks").alias("chunks"),
@@ -339,6 +346,7 @@ def _run(
     leak, nodes, sink_mass = leak0, nodes0, sink_mass0
     k, trace, converged = start, [], False
     change = 0.0
+    leaps, leap = Leaps(damping), 0.0
     while k < max_iter:
         k += 1
         if textbook:
@@ -346,7 +354,7 @@ def _run(
         else:
             constant = base + leak
         known = nodes if nodes is not None else graph.source_count
-        new = _advance(graph, state, constant, damping, known, add_vertices_first and k == start + 1)
+        new = _advance(graph, state, constant, damping, known, add_vertices_first and k == start + 1, leap)
         obs = Observation(f"rank-iteration-{k}")
         metrics = [
             F.coalesce(F.max(change_rate(F.col("score"), F.col("prev_score"))), F.lit(0.0)).alias("c"),
@@ -367,9 +375,11 @@ def _run(
         if own_dir and k - 1 > start:
             remove_own_dir(spark, snapshot_path(state_dir, k - 1))
         state = spark.read.schema(new.schema).parquet(path)
-        if change < tol:
+        if change < tol and not leap:
             converged = True
             break
+        # Only a fixed point may be reached by any way, and the last step is a plain one.
+        leap = leaps.factor_after(change) if textbook and k + 1 < max_iter else 0.0
     if not trace:
         # Nothing to iterate (the start is already at the cap): publish the start state.
         converged = False
@@ -468,7 +478,8 @@ def textbook_pagerank(
     Every node starts at 1.0; the score of nodes without out-links is spread
     evenly over all nodes within the same step:
     ``p(v) = (1 - d) + d * (sum over u -> v of p(u) / deg(u) + D / N)``.
-    Iterates until the largest relative change is below ``tol``.
+    Iterates until the largest relative change is below ``tol``, and leaps ahead
+    where the changes shrink steadily (see :class:`Leaps`).
     """
     _check_args(damping, tol, max_iter)
     graph = edges if isinstance(edges, Graph) else prepare_graph(edges, num_partitions=num_partitions, hub_edges=hub_edges)
