@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.ranking import DAMPING
+from rankflow.plans.leaps import Leaps, steps_ahead
 from rankflow.plans.pagerank import Graph, prepare_graph
 from rankflow.plans.pushing import START, push
 from rankflow.plans.steps import Steps
@@ -30,23 +31,27 @@ def personalized_rank(
     it to the score. Every score is then within the relative ``error`` of the
     exact one: if after k steps no node got more than a share e of its score in
     the last step, the steps still to come add at most a share of e * (k + 1).
+    Where the changes shrink steadily, a step leaps ahead (see :class:`Leaps`), and
+    counts in k as the steps it stands for.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must satisfy 0 <= damping < 1")
     graph = edges if isinstance(edges, Graph) else prepare_graph(edges)
     steps = Steps(graph.spark, "personalized-rank")
-    gained = F.max(F.try_divide("moving", "score")).alias("gained")
+    gained = F.max(F.abs(F.try_divide("moving", "score"))).alias("gained")
     counts = [F.count(F.lit(1)).alias("nodes"), F.coalesce(F.sum("score"), F.lit(0.0)).alias("total"), gained]
-    senders = F.count_if(F.expr("moving > 0 AND deg IS NOT NULL")).alias("senders")
+    senders = F.count_if(F.expr("moving <> 0 AND deg IS NOT NULL")).alias("senders")
     try:
         seeds = seeds.select("node", F.lit(1.0).alias("seed")).distinct()
         first = F.coalesce("seed", F.lit(0.0))
         start = graph.vertices().join(seeds, "node", "left").withColumns({"score": first, "moving": first}).select(*START)
         state, seen = steps.write(start, 0, *counts, senders)
-        k = 0
-        while seen["senders"] and seen["gained"] * (k + 1) >= error:
+        k, passed, leaps = 0, 0.0, Leaps(damping)
+        while seen["senders"] and seen["gained"] * (passed + 1) >= error:
             k += 1
-            moved = push(graph, state, damping, int(seen["senders"]))
+            leap = leaps.factor_after(seen["gained"])
+            passed += 1 + max(0.0, steps_ahead(leap))
+            moved = push(graph, state, damping, int(seen["senders"]), leap=leap)
             state, seen = steps.write(moved, k, *counts, senders)
             steps.drop(k - 1)
     finally:

@@ -3,16 +3,26 @@
 import numpy as np
 import pytest
 
+from rankflow.plans import personalized
 from rankflow.plans.leaps import Leaps
 from rankflow.plans.pagerank import textbook_pagerank
 
-from model import some_links, textbook
+from model import exact_from_seeds, some_links, textbook
 
 EDGES = "src long, dst long"
 #: A page that only links to itself, and two that only link to each other.
 KEPT = [(3, 900), (900, 900), (5, 901), (901, 902), (902, 901)]
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """One entry for each step that passes scores on."""
+    taken = []
+    for module in (personalized,):
+        monkeypatch.setattr(module, "push", lambda *a, push=module.push, **b: taken.append(1) or push(*a, **b))
+    return taken
+
+
 def test_textbook_rank_leaps(spark):
     result = textbook_pagerank(spark.createDataFrame(some_links() + KEPT, EDGES), tol=1e-4)
     assert dict(map(tuple, result.ranks.collect())) == pytest.approx(textbook(some_links() + KEPT), rel=2e-3)
@@ -29,3 +39,13 @@ def test_leaps_end_where_they_do_not_pay(shrinks, most):
         steps += 1
         factor = leaps.factor_after(float(abs(error).max()))
     assert steps < most
+
+
+def test_personalized_rank_leaps(spark, steps):
+    edges = some_links() + KEPT
+    found = personalized.personalized_rank(spark.createDataFrame(edges, EDGES), spark.createDataFrame([(3,), (5,)], "node long"), error=2e-2)
+    want = exact_from_seeds(edges, [3, 5])
+    found = dict(map(tuple, found.collect()))
+    assert found.keys() == want.keys()
+    assert all(found[n] == pytest.approx(s, rel=2e-2, abs=1e-12) for n, s in want.items())
+    assert len(steps) < 45
