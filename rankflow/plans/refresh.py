@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.ranking import DAMPING, base_score
+from rankflow.plans.leaps import Leaps
 from rankflow.plans.pagerank import Graph, along_edges, prepare_graph
 from rankflow.plans.pushing import START, push, waiting
 from rankflow.plans.steps import Steps
@@ -37,7 +38,8 @@ def refresh_ranks(
 
     One pass over the edges finds how much each node's score no longer fits its
     in-links. Only nodes where this is more than a share ``hold`` of the score
-    pass it on, so each step costs as much as there is still to correct.
+    pass it on, so each step costs as much as there is still to correct. Where the
+    corrections shrink steadily, a step leaps ahead (see :class:`Leaps`).
     """
     graph = edges if isinstance(edges, Graph) else prepare_graph(edges)
     steps = Steps(graph.spark, "refresh-ranks")
@@ -46,6 +48,7 @@ def refresh_ranks(
         F.count(F.lit(1)).alias("nodes"),
         F.coalesce(F.sum("score"), F.lit(0.0)).alias("total"),
         F.count_if(F.expr(waiting(hold))).alias("senders"),
+        F.coalesce(F.max(F.abs(F.try_divide("moving", "score"))), F.lit(0.0)).alias("gained"),
     ]
     try:
         old = ranks.select("node", (F.col("score") * F.lit(factor)).alias("old"))
@@ -56,10 +59,11 @@ def refresh_ranks(
         score = F.lit(base) + F.coalesce("arrived", F.lit(0.0))
         start = nodes.join(arrived, "node", "left").withColumns({"score": score, "moving": score - F.col("old")})
         state, seen = steps.write(start.select(*START), 0, *counts)
-        k = 0
+        k, leaps = 0, Leaps(damping)
         while seen["senders"]:
             k += 1
-            state, seen = steps.write(push(graph, state, damping, int(seen["senders"]), hold), k, *counts)
+            moved = push(graph, state, damping, int(seen["senders"]), hold, leaps.factor_after(seen["gained"]))
+            state, seen = steps.write(moved, k, *counts)
             steps.drop(k - 1)
     finally:
         if not isinstance(edges, Graph):

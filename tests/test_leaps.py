@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from rankflow.plans import personalized
+from rankflow.plans import personalized, refresh
 from rankflow.plans.leaps import Leaps
 from rankflow.plans.pagerank import textbook_pagerank
 
@@ -18,7 +18,7 @@ KEPT = [(3, 900), (900, 900), (5, 901), (901, 902), (902, 901)]
 def steps(monkeypatch):
     """One entry for each step that passes scores on."""
     taken = []
-    for module in (personalized,):
+    for module in (personalized, refresh):
         monkeypatch.setattr(module, "push", lambda *a, push=module.push, **b: taken.append(1) or push(*a, **b))
     return taken
 
@@ -49,3 +49,11 @@ def test_personalized_rank_leaps(spark, steps):
     assert found.keys() == want.keys()
     assert all(found[n] == pytest.approx(s, rel=2e-2, abs=1e-12) for n, s in want.items())
     assert len(steps) < 45
+
+
+def test_refreshed_scores_leap(spark, steps):
+    before, now = some_links() + KEPT, some_links()[20:] + KEPT + [(7, 900), (8, 901)]
+    ranks = spark.createDataFrame(list(textbook(before).items()), "node long, score double")
+    found = refresh.refresh_ranks(ranks, spark.createDataFrame(before, EDGES), spark.createDataFrame(now, EDGES), hold=1e-6)
+    assert dict(map(tuple, found.collect())) == pytest.approx(textbook(now), rel=1e-4)
+    assert len(steps) < 90
