@@ -9,6 +9,7 @@ import pytest
 
 from rankflow.jobs.link_ranking import refresh_scores
 from rankflow.operators.clustering import page_clustering
+from rankflow.plans import harmonic
 from rankflow.plans.harmonic import harmonic_centrality
 from rankflow.plans.hubs import hubs_and_authorities
 from rankflow.plans.refresh import refresh_ranks
@@ -103,6 +104,20 @@ def test_harmonic_centrality(spark, edges):
     assert harmonic_centrality(spark.createDataFrame([], EDGES)).collect() == []
 
 
+def test_nearness_from_a_sample(spark, monkeypatch):
+    """Sketches only count what leads to a page from outside the crowd, unless the sample is too small."""
+    rng, sketched, plain = random.Random(3), [], harmonic._sketched
+    monkeypatch.setattr(harmonic, "WORDS", 1)
+    monkeypatch.setattr(harmonic, "_sketched", lambda graph, *args: sketched.append(graph.source_count) or plain(graph, *args))
+    links = [(x, rng.randrange(300)) for x in range(300) for _ in range(5)] + [(400, 401), (401, 402), (402, 0), (5, 410), (411, 410)]
+    want = nearness(links)
+    for precision, most, rel in ((5, 2, 0.15), (16, 304, 0.01)):
+        found = dict(map(tuple, harmonic_centrality(spark.createDataFrame(links, EDGES), precision).collect()))
+        assert found == {node: pytest.approx(exact, rel=rel, abs=0) for node, exact in want.items()}
+        assert max(sketched) == most
+        assert found[402] == pytest.approx(1.5) and found[400] == 0
+
+
 def test_web_regions(spark, edges):
     """With two small groups beside the core, and a way into it that is no part of it."""
     links = edges + [(400, 401), (401, 402), (402, 400), (402, 0), (410, 411), (411, 410), (0, 410), (420, 411)]
